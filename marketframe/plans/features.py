@@ -43,22 +43,17 @@ def _pct_diff(avg: str, base: str):
     return (F.try_divide(F.col(avg), F.col(base)) - 1.0) * 100.0
 
 
-def touch_features(candles: DataFrame, start=None, up=UP, down=DOWN) -> DataFrame:
-    """Nine features and the three-class first-touch label per ticker and day.
-
-    Rows missing any feature or the label are dropped after all windows, so
-    each ticker loses its first four days and days with under two
-    pre-market bars.
-    """
-    src = _from_start(candles, start)
-    w = ind.series_window()
-    daily = daily_bars(src).withColumns({
+def _touch_daily(daily: DataFrame, w) -> DataFrame:
+    daily = daily.withColumns({
         "ma9": ind.sma_partial_col(9, w),
         "ma20": ind.sma_partial_col(20, w),
         "premarket_pct_change": ind.overnight_gap_col(w),
     })
-    daily = daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("ma9"), 3, w),
-                               "daily_ma20_slope": ind.slope_col(F.col("ma20"), 5, w)})
+    return daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("ma9"), 3, w),
+                              "daily_ma20_slope": ind.slope_col(F.col("ma20"), 5, w)})
+
+
+def _touch_assemble(daily: DataFrame, src: DataFrame, up, down, keys=("ticker", "date")) -> DataFrame:
     pm = premarket_summary(src).drop("bars")
     labels = first_touch_labels(src, up, down).select("ticker", "date", TOUCH_LABEL)
     df = (daily.join(pm, ["ticker", "date"], "left").join(labels, ["ticker", "date"], "left")
@@ -67,18 +62,23 @@ def touch_features(candles: DataFrame, start=None, up=UP, down=DOWN) -> DataFram
                         "daily_9ma_diff": _pct_diff("ma9", "last_pm_open"),
                         "daily_20ma_diff": _pct_diff("ma20", "last_pm_open")}))
     cols = TOUCH_FEATURES + [TOUCH_LABEL]
-    return df.select("ticker", "date", *cols).dropna(subset=cols)
+    return df.select(*keys, *cols).dropna(subset=cols)
 
 
-def direction_features(candles: DataFrame, start=None) -> DataFrame:
-    """Thirteen features and the close-above-open label per ticker and day.
+def touch_features(candles: DataFrame, start=None, up=UP, down=DOWN) -> DataFrame:
+    """Nine features and the three-class first-touch label per ticker and day.
 
-    Each ticker loses its first 19 days and days with under three
-    pre-market bars or without same-day VIX and US10Y bars.
+    Rows missing any feature or the label are dropped after all windows, so
+    each ticker loses its first four days and days with under two
+    pre-market bars.
     """
     src = _from_start(candles, start)
-    w = ind.series_window()
-    daily = daily_bars(src).withColumns({
+    daily = _touch_daily(daily_bars(src), ind.series_window())
+    return _touch_assemble(daily, src, up, down)
+
+
+def _direction_daily(daily: DataFrame, w) -> DataFrame:
+    daily = daily.withColumns({
         "_ma9": ind.sma_partial_col(9, w),
         "_ma20": ind.sma_partial_col(20, w),
         "premarket_pct_change": ind.overnight_gap_col(w),
@@ -87,12 +87,67 @@ def direction_features(candles: DataFrame, start=None) -> DataFrame:
     daily = daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("_ma9"), 3, w),
                                "daily_ma20_slope": ind.slope_col(F.col("_ma20"), 5, w)})
     daily = ind.with_realized_volatility(daily, 5, w)
-    daily = daily.withColumn(DIRECTION_LABEL,
-                             F.when(F.col("close") > F.col("open"), 1).otherwise(0).cast("int"))
+    return daily.withColumn(DIRECTION_LABEL,
+                            F.when(F.col("close") > F.col("open"), 1).otherwise(0).cast("int"))
+
+
+def _direction_assemble(daily: DataFrame, src: DataFrame, macro_source: DataFrame,
+                        keys=("ticker", "date")) -> DataFrame:
     pm = premarket_trend(src).drop("bars")
-    df = attach_macro(daily.join(pm, ["ticker", "date"], "left"), src)
+    df = attach_macro(daily.join(pm, ["ticker", "date"], "left"), macro_source)
     cols = DIRECTION_FEATURES + [DIRECTION_LABEL]
-    return df.select("ticker", "date", *cols).dropna(subset=DIRECTION_FEATURES)
+    return df.select(*keys, *cols).dropna(subset=DIRECTION_FEATURES)
+
+
+def direction_features(candles: DataFrame, start=None) -> DataFrame:
+    """Thirteen features and the close-above-open label per ticker and day.
+
+    Each ticker loses its first 19 days and days with under three
+    pre-market bars or without same-day VIX and US10Y bars.
+    """
+    src = _from_start(candles, start)
+    daily = _direction_daily(daily_bars(src), ind.series_window())
+    return _direction_assemble(daily, src, src)
+
+
+def _request_windows(requests: DataFrame, candles: DataFrame, lookback_days: int):
+    """Each request's own daily series from ``date - lookback_days`` to its date.
+
+    Requests are expanded to their calendar days and equi-joined to daily
+    bars on ``(ticker, date)``, so every request meets only its own window's
+    bars.  Returns the windowed daily rows and the candles of the requested
+    days (for per-day pre-market and label work).
+    """
+    offsets = F.explode(F.sequence(F.lit(-lookback_days), F.lit(0)))
+    days = (requests.select("request_id", "ticker", F.col("date").alias("request_date"), offsets.alias("_o"))
+            .withColumn("date", F.date_add(F.col("request_date"), F.col("_o"))).drop("_o"))
+    daily = daily_bars(candles).join(days, ["ticker", "date"], "inner")
+    wanted = requests.select("ticker", "date").distinct()
+    day_candles = candles.join(wanted,
+                               (candles.ticker == wanted.ticker) & (F.to_date(candles.ts) == wanted.date),
+                               "left_semi")
+    return daily, day_candles
+
+
+def touch_features_at(requests: DataFrame, candles: DataFrame, lookback_days: int = 60,
+                      up=UP, down=DOWN) -> DataFrame:
+    """Touch features of each request's ticker on its date, from ``lookback_days`` of history.
+
+    Windows run per request, so each request sees exactly the warm-up it
+    would have had if computed alone.  Keyed by ``request_id``.
+    """
+    daily, day_candles = _request_windows(requests, candles, lookback_days)
+    daily = _touch_daily(daily, ind.series_window("request_id"))
+    daily = daily.where(F.col("date") == F.col("request_date"))
+    return _touch_assemble(daily, day_candles, up, down, keys=("request_id", "ticker", "date"))
+
+
+def direction_features_at(requests: DataFrame, candles: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """Direction features of each request's ticker on its date, from ``lookback_days`` of history."""
+    daily, day_candles = _request_windows(requests, candles, lookback_days)
+    daily = _direction_daily(daily, ind.series_window("request_id"))
+    daily = daily.where(F.col("date") == F.col("request_date"))
+    return _direction_assemble(daily, day_candles, candles, keys=("request_id", "ticker", "date"))
 
 
 def features_map(names) -> F.Column:
