@@ -19,9 +19,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream (new files under ``root`` named like the table)."""
+    """Read one table as a file stream.
+
+    Picks up ``<name>.parquet`` and every later file landed beside it as
+    ``<name>-<suffix>.parquet``.
+    """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
