@@ -239,3 +239,10 @@ def backtest_options(spark: SparkSession, root: str, model_type: str = "touch",
     trades.unpersist()
     signals.unpersist()
     return spark.read.schema(ledger.schema).parquet(path)
+
+
+def tune_classifier(spark: SparkSession, root: str, family: str = "boosted", grid: dict | None = None,
+                    parallelism: int | None = None) -> DataFrame:
+    """Grid-search tree hyper-parameters on direction features by 3-fold cross-validated accuracy."""
+    return models.tune_classifier(_direction(spark, root).cache(), family=family, grid=grid,
+                                  parallelism=parallelism)
