@@ -7,12 +7,15 @@ default to the values the model and chart code use.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION
 from marketframe.operators import candles as candles_ops
 from marketframe.operators import indicators, labels, sessions
 from marketframe.plans import features
+from marketframe.session import run_dir
 from marketframe.sources import sinks
 from marketframe.sources.tables import read_table
 
@@ -64,7 +67,7 @@ def sma_partial(spark: SparkSession, root: str, n: int = 9, timeframe: str = "da
     return indicators.sma_partial(candles(spark, root), n, timeframe)
 
 
-def sma_strict(spark: SparkSession, root: str, n: int = 20, timeframe: str = "daily") -> DataFrame:
+def sma_strict(spark: SparkSession, root: str, n: int = 9, timeframe: str = "daily") -> DataFrame:
     """Moving average of close, NULL until a full window exists."""
     return indicators.sma_strict(candles(spark, root), n, timeframe)
 
@@ -131,7 +134,7 @@ def available_periods(spark: SparkSession, root: str, level: str = "month") -> D
     return candles_ops.available_periods(candles(spark, root), level)
 
 
-def resample_candles(spark: SparkSession, root: str, target: str = "hourly",
+def resample_candles(spark: SparkSession, root: str, target: str = "30min",
                      start_time=None, end_time=None) -> DataFrame:
     """5-minute candles rolled up to a coarser timeframe."""
     return candles_ops.resample_candles(candles(spark, root), target, start_time, end_time)
@@ -175,9 +178,8 @@ def evaluation_inputs(spark: SparkSession, root: str, model_type: str = "touch",
 
 def model_data_export(spark: SparkSession, root: str, tickers=None, start=None, end=None,
                       out_path: str | None = None) -> DataFrame:
-    """Touch features for a ticker list and date range, optionally written as JSON records."""
+    """Touch features for a ticker list and date range, written as JSON records and read back in order."""
     df = features.model_data_export(candles(spark, root), tickers, start, end)
-    if out_path:
-        sinks.export_records(df, out_path)
-        df = spark.read.schema(df.schema).json(out_path).orderBy("ticker", "date")
-    return df
+    path = out_path or os.path.join(run_dir(spark, "model-data-export"), "records")
+    sinks.export_records(df, path)
+    return spark.read.schema(df.schema).json(path).orderBy("ticker", "date")
