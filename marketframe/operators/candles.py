@@ -176,24 +176,43 @@ def daily_with_macro(candles: DataFrame) -> DataFrame:
 def price_as_of(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """Backward as-of price per request: that day's open, else the latest earlier close.
 
-    Requests and daily bars are unioned and ordered per ticker by date with
-    bars before requests on the same date; a running ``last(..., ignorenulls)``
-    carries the latest bar to each request.  No pairs are formed, and the
-    per-ticker partition holds one row per trading day plus the requests.
+    No pairs are formed and no partition holds a ticker's whole history:
+
+    1. Requests and daily bars are unioned and windowed per ticker and
+       *calendar month* (bars before requests on the same date); a running
+       ``last(..., ignorenulls)`` gives each request the latest bar of its
+       month up to its date.
+    2. For requests whose month has no earlier bar, the latest bar of any
+       earlier month comes from a month-level table (one row per ticker and
+       month holding bars or requests), with the same running ``last`` per
+       ticker.  A hot ticker thus spreads over its months, and the per-ticker
+       step only sees one row per month.
     """
-    bars = (candles.where(F.col("timeframe") == "daily")
-            .select("ticker", F.to_date("ts").alias("date"), F.lit(0).alias("_kind"),
-                    F.lit(None).cast("long").alias("request_id"),
-                    F.struct(F.to_date("ts").alias("d"), F.col("open").alias("o"),
-                             F.col("close").alias("c")).alias("_bar")))
+    daily = candles.where(F.col("timeframe") == "daily").withColumn("date", F.to_date("ts"))
+    bar = F.struct(F.col("date").alias("d"), F.col("open").alias("o"), F.col("close").alias("c"))
+    bars = daily.select("ticker", "date", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("request_id"),
+                        bar.alias("_bar"))
+    bar_type = bars.schema["_bar"].dataType
     reqs = requests.select("ticker", "date", F.lit(1).alias("_kind"), "request_id",
-                           F.lit(None).cast(bars.schema["_bar"].dataType).alias("_bar"))
-    w = (Window.partitionBy("ticker").orderBy("date", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    both = bars.unionByName(reqs).withColumn("_last", F.last("_bar", ignorenulls=True).over(w))
-    last = F.col("_last")
+                           F.lit(None).cast(bar_type).alias("_bar"))
+    month = F.trunc("date", "month")
+    both = bars.unionByName(reqs).withColumn("_month", month)
+    in_month = (Window.partitionBy("ticker", "_month").orderBy("date", "_kind")
+                .rowsBetween(Window.unboundedPreceding, 0))
+    asked = (both.withColumn("_last", F.last("_bar", ignorenulls=True).over(in_month))
+             .where(F.col("_kind") == 1))
+    month_bars = (daily.groupBy("ticker", month.alias("_month"))
+                  .agg(F.max_by(bar, F.col("date")).alias("_bar")).withColumn("_kind", F.lit(0)))
+    month_asks = (requests.select("ticker", month.alias("_month")).distinct()
+                  .withColumn("_bar", F.lit(None).cast(bar_type)).withColumn("_kind", F.lit(-1)))
+    earlier = (Window.partitionBy("ticker").orderBy("_month", "_kind")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    carry = (month_bars.unionByName(month_asks)
+             .withColumn("_carry", F.last("_bar", ignorenulls=True).over(earlier))
+             .where(F.col("_kind") == -1).select("ticker", "_month", "_carry"))
+    joined = asked.join(carry, ["ticker", "_month"], "left")
+    last = F.coalesce(F.col("_last"), F.col("_carry"))
     same_day = last["d"] == F.col("date")
-    return (both.where(F.col("_kind") == 1)
-            .select("request_id",
-                    F.when(same_day, last["o"]).otherwise(last["c"]).alias("price"),
-                    last["d"].alias("source_date")))
+    return joined.select("request_id",
+                         F.when(same_day, last["o"]).otherwise(last["c"]).alias("price"),
+                         last["d"].alias("source_date"))

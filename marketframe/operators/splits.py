@@ -65,14 +65,71 @@ def long_features(df: DataFrame, features, keys=("ticker", "date")) -> DataFrame
     return df.unpivot(list(keys), list(features), "feature", "value")
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per ``feature``.
+
+    No feature's values are gathered in one task.  An approximate sketch
+    (``percentile_approx``, rank error at most n / accuracy) brackets each
+    wanted order statistic; one distributed pass then counts the values
+    below each bracket and gathers only the values inside it (about
+    6 n / accuracy per quantile), from which the exact order statistics are
+    read.  Brackets are checked, and a feature whose bracket misses falls
+    back to Spark's exact ``percentile``.  Returns one row per feature with
+    a ``quantiles`` array in the order of ``qs``.
+    """
+    vals = long.where(F.col("value").isNotNull())
+    counts = vals.groupBy("feature").agg(F.count("*").alias("n"))
+    margin = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
+    sketch = vals.groupBy("feature").agg(F.percentile_approx("value", probes, accuracy).alias("_a"))
+    rows = []
+    for q in qs:
+        lo_i, hi_i = probes.index(min(1.0, max(0.0, q - margin))), probes.index(min(1.0, max(0.0, q + margin)))
+        rows.append((float(q), lo_i, hi_i))
+    brackets = _bracket_rows(sketch.join(counts, "feature"), rows)
+    pos = F.col("q") * (F.col("n") - 1)
+    brackets = brackets.withColumns({"k_lo": F.floor(pos).cast("long"), "k_hi": F.ceil(pos).cast("long"),
+                                     "frac": pos - F.floor(pos)})
+    inside = F.col("value").between(F.col("lo"), F.col("hi"))
+    gathered = (vals.join(F.broadcast(brackets), "feature")
+                .groupBy("feature", "q", "n", "k_lo", "k_hi", "frac")
+                .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"),
+                     F.sort_array(F.collect_list(F.when(inside, F.col("value")))).alias("cand")))
+    size = F.size("cand")
+    ok = (F.col("below") <= F.col("k_lo")) & (F.col("below") + size > F.col("k_hi"))
+    v_lo = F.element_at("cand", (F.col("k_lo") - F.col("below") + 1).cast("int"))
+    v_hi = F.element_at("cand", (F.col("k_hi") - F.col("below") + 1).cast("int"))
+    exact = gathered.select("feature", "q", ok.alias("ok"),
+                            F.when(ok, v_lo + (v_hi - v_lo) * F.col("frac")).alias("v")).cache()
+    missed = [r["feature"] for r in exact.where(~F.col("ok")).select("feature").distinct().collect()]
+    result = (exact.groupBy("feature")
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("q", "v"))), lambda x: x["v"]).alias("quantiles")))
+    if missed:
+        fallback = (vals.where(F.col("feature").isin(missed)).groupBy("feature")
+                    .agg(F.percentile("value", list(qs)).alias("quantiles")))
+        result = result.where(~F.col("feature").isin(missed)).unionByName(fallback)
+    return result
+
+
+def _bracket_rows(sketch: DataFrame, rows) -> DataFrame:
+    """One row per feature and wanted quantile with its sketch bracket ``[lo, hi]``."""
+    parts = [sketch.select("feature", "n", F.lit(q).alias("q"), F.col("_a")[lo].alias("lo"),
+                           F.col("_a")[hi].alias("hi")) for q, lo, hi in rows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def robust_stats(train: DataFrame, features) -> DataFrame:
     """Exact median and quartiles (linear interpolation) per feature; ``iqr`` 1 when 0."""
-    q = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
-    stats = (long_features(train, features, keys=()).where(F.col("value").isNotNull())
-             .groupBy("feature").agg(q.alias("_q")))
-    iqr = F.col("_q")[2] - F.col("_q")[0]
-    return stats.select("feature", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                        F.col("_q")[2].alias("q75"),
+    stats = exact_quantiles(long_features(train, features, keys=()))
+    q = F.col("quantiles")
+    iqr = q[2] - q[0]
+    return stats.select("feature", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"),
                         F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
 
 

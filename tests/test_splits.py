@@ -50,3 +50,15 @@ def test_default_split_date(spark):
     rows = [("A", dt.date(2024, 1, d)) for d in range(1, 11)]
     df = spark.createDataFrame(rows, "ticker string, date date")
     assert splits.default_split_date(df) == dt.date(2024, 1, 8)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    data = {"a": rng.normal(size=5000), "b": np.round(rng.uniform(size=3001), 2), "c": np.array([4.0])}
+    rows = [(f, float(v)) for f, arr in data.items() for v in arr] + [("a", None)]
+    long = spark.createDataFrame(rows, "feature string, value double")
+    got = {r.feature: r.quantiles for r in splits.exact_quantiles(long, accuracy=100).collect()}
+    for f, arr in data.items():
+        exp = np.quantile(arr, [0.25, 0.5, 0.75])
+        assert np.allclose(got[f], exp, rtol=0, atol=1e-12), (f, got[f], exp)
