@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION, in_session
+from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION, clock_seconds, in_session
 from marketframe.functions.numeric import pct_change
 
 INTRADAY = "5min"
@@ -105,3 +105,30 @@ def premarket_trend(candles: DataFrame, start_time=PREMARKET_SESSION[0],
                     (F.col("p0_9") - F.col("p1_9")).alias("pm_ma9_slope"),
                     (F.col("p0_20") - F.col("p1_20")).alias("pm_ma20_slope"),
                     "bars")
+
+
+def session_bar_count(start_time, end_time, minutes: int = 5) -> int:
+    """Bars a complete session window holds (both ends inclusive)."""
+    return (clock_seconds(end_time) - clock_seconds(start_time)) // (minutes * 60) + 1
+
+
+def session_coverage(candles: DataFrame) -> DataFrame:
+    """Per ticker and trading day with a daily bar: stored 5-minute bars against a full session.
+
+    Counts pre-market (04:00-09:29) and regular-session (09:30-16:00) bars
+    and how many of each are missing, so loaders know which days to
+    re-download.  One aggregation keyed by ``(ticker, date)``.
+    """
+    pm_full = session_bar_count(*PREMARKET_SESSION)
+    reg_full = session_bar_count(*REGULAR_SESSION)
+    bars = candles.where(F.col("timeframe") == INTRADAY).select(
+        "ticker", F.to_date("ts").alias("date"),
+        in_session(F.col("ts"), *PREMARKET_SESSION).alias("_pm"),
+        in_session(F.col("ts"), *REGULAR_SESSION).alias("_reg"))
+    counts = bars.groupBy("ticker", "date").agg(F.count_if("_pm").alias("premarket_bars"),
+                                               F.count_if("_reg").alias("session_bars"))
+    days = candles.where(F.col("timeframe") == "daily").select("ticker", F.to_date("ts").alias("date"))
+    df = days.join(counts, ["ticker", "date"], "left").fillna(0, subset=["premarket_bars", "session_bars"])
+    return df.select("ticker", "date", "premarket_bars", "session_bars",
+                     (F.lit(pm_full) - F.col("premarket_bars")).alias("missing_premarket"),
+                     (F.lit(reg_full) - F.col("session_bars")).alias("missing_session"))

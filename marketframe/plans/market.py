@@ -62,6 +62,11 @@ def premarket_trend(spark: SparkSession, root: str) -> DataFrame:
     return sessions.premarket_trend(candles(spark, root))
 
 
+def session_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pre-market and regular-session bars per ticker and day against a full session."""
+    return sessions.session_coverage(candles(spark, root))
+
+
 def sma_partial(spark: SparkSession, root: str, n: int = 9, timeframe: str = "daily") -> DataFrame:
     """Moving average of close accepting short windows."""
     return indicators.sma_partial(candles(spark, root), n, timeframe)
