@@ -43,14 +43,22 @@ def _pct_diff(avg: str, base: str):
     return (F.try_divide(F.col(avg), F.col(base)) - 1.0) * 100.0
 
 
-def _touch_daily(daily: DataFrame, w) -> DataFrame:
+def _lag_known_at_open(daily: DataFrame, w, cols) -> DataFrame:
+    """Shift close-based columns one row back so a day only sees what was known at its open."""
+    return daily.withColumns({c: F.lag(F.col(c)).over(w) for c in cols})
+
+
+def _touch_daily(daily: DataFrame, w, point_in_time: bool = False) -> DataFrame:
     daily = daily.withColumns({
         "ma9": ind.sma_partial_col(9, w),
         "ma20": ind.sma_partial_col(20, w),
         "premarket_pct_change": ind.overnight_gap_col(w),
     })
-    return daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("ma9"), 3, w),
-                              "daily_ma20_slope": ind.slope_col(F.col("ma20"), 5, w)})
+    daily = daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("ma9"), 3, w),
+                               "daily_ma20_slope": ind.slope_col(F.col("ma20"), 5, w)})
+    if point_in_time:
+        daily = _lag_known_at_open(daily, w, ["ma9", "ma20", "daily_ma9_slope", "daily_ma20_slope"])
+    return daily
 
 
 def _touch_assemble(daily: DataFrame, src: DataFrame, up, down, keys=("ticker", "date")) -> DataFrame:
@@ -65,19 +73,21 @@ def _touch_assemble(daily: DataFrame, src: DataFrame, up, down, keys=("ticker",
     return df.select(*keys, *cols).dropna(subset=cols)
 
 
-def touch_features(candles: DataFrame, start=None, up=UP, down=DOWN) -> DataFrame:
+def touch_features(candles: DataFrame, start=None, up=UP, down=DOWN, point_in_time: bool = False) -> DataFrame:
     """Nine features and the three-class first-touch label per ticker and day.
 
     Rows missing any feature or the label are dropped after all windows, so
     each ticker loses its first four days and days with under two
-    pre-market bars.
+    pre-market bars.  By default the daily averages include the same day's
+    close; ``point_in_time`` uses the previous day's values instead, so a
+    feature only uses what was known at the open.
     """
     src = _from_start(candles, start)
-    daily = _touch_daily(daily_bars(src), ind.series_window())
+    daily = _touch_daily(daily_bars(src), ind.series_window(), point_in_time)
     return _touch_assemble(daily, src, up, down)
 
 
-def _direction_daily(daily: DataFrame, w) -> DataFrame:
+def _direction_daily(daily: DataFrame, w, point_in_time: bool = False) -> DataFrame:
     daily = daily.withColumns({
         "_ma9": ind.sma_partial_col(9, w),
         "_ma20": ind.sma_partial_col(20, w),
@@ -87,27 +97,35 @@ def _direction_daily(daily: DataFrame, w) -> DataFrame:
     daily = daily.withColumns({"daily_ma9_slope": ind.slope_col(F.col("_ma9"), 3, w),
                                "daily_ma20_slope": ind.slope_col(F.col("_ma20"), 5, w)})
     daily = ind.with_realized_volatility(daily, 5, w)
+    if point_in_time:
+        daily = _lag_known_at_open(daily, w, ["daily_ma9_slope", "daily_ma20_slope", "bb_position",
+                                              "realized_volatility"])
     return daily.withColumn(DIRECTION_LABEL,
                             F.when(F.col("close") > F.col("open"), 1).otherwise(0).cast("int"))
 
 
 def _direction_assemble(daily: DataFrame, src: DataFrame, macro_source: DataFrame,
-                        keys=("ticker", "date")) -> DataFrame:
+                        keys=("ticker", "date"), point_in_time: bool = False) -> DataFrame:
     pm = premarket_trend(src).drop("bars")
     df = attach_macro(daily.join(pm, ["ticker", "date"], "left"), macro_source)
+    if point_in_time:
+        w = ind.series_window(*[k for k in keys if k != "date"])
+        df = _lag_known_at_open(df, w, ["vix_close", "us10y_close"])
     cols = DIRECTION_FEATURES + [DIRECTION_LABEL]
     return df.select(*keys, *cols).dropna(subset=DIRECTION_FEATURES)
 
 
-def direction_features(candles: DataFrame, start=None) -> DataFrame:
+def direction_features(candles: DataFrame, start=None, point_in_time: bool = False) -> DataFrame:
     """Thirteen features and the close-above-open label per ticker and day.
 
     Each ticker loses its first 19 days and days with under three
-    pre-market bars or without same-day VIX and US10Y bars.
+    pre-market bars or without same-day VIX and US10Y bars.  With
+    ``point_in_time`` the close-based indicators and the macro closes come
+    from the previous trading day.
     """
     src = _from_start(candles, start)
-    daily = _direction_daily(daily_bars(src), ind.series_window())
-    return _direction_assemble(daily, src, src)
+    daily = _direction_daily(daily_bars(src), ind.series_window(), point_in_time)
+    return _direction_assemble(daily, src, src, point_in_time=point_in_time)
 
 
 def _request_windows(requests: DataFrame, candles: DataFrame, lookback_days: int):

@@ -81,3 +81,24 @@ def test_no_python_udfs_in_batch_plans(spark, data_root):
                 trading.best_contract, market.price_as_of):
         plan = job(spark, data_root)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_point_in_time_features_ignore_same_day_close(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from marketframe.plans import features
+    from marketframe.sources.tables import read_table
+
+    candles = read_table(spark, data_root, "candles").cache()
+    target = features.touch_features(candles, point_in_time=True).orderBy(F.desc("date")).first()
+    day = F.to_date("ts") == F.lit(target.date)
+    bumped = candles.withColumn("close", F.when((F.col("timeframe") == "daily") & (F.col("ticker") == target.ticker)
+                                                & day, F.col("close") * 2).otherwise(F.col("close")))
+    for build, label in ((features.touch_features, "move_status"), (features.direction_features, "call_put")):
+        before = build(candles, point_in_time=True).where((F.col("ticker") == target.ticker) & (F.col("date") == target.date))
+        after = build(bumped, point_in_time=True).where((F.col("ticker") == target.ticker) & (F.col("date") == target.date))
+        b, a = before.drop(label).collect(), after.drop(label).collect()
+        assert b == a
+        default_b = build(candles).where((F.col("ticker") == target.ticker) & (F.col("date") == target.date)).collect()
+        default_a = build(bumped).where((F.col("ticker") == target.ticker) & (F.col("date") == target.date)).collect()
+        assert not default_b or default_b != default_a
