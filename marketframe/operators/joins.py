@@ -1,0 +1,21 @@
+"""Broadcasting a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-ticker side (rows) shipped to every executor; beyond it the join shuffles.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    For sides that grow with the ticker universe (targets of a load, live
+    prices, per-ticker snapshots).  The check stops counting at
+    ``max_rows + 1``; a larger side is joined by shuffle, where AQE may still
+    split skewed partitions or switch strategy from runtime sizes.
+    """
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if fits else df

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.joins import small_side
+
 
 def complete_rows(df: DataFrame, cols) -> DataFrame:
     """Coerce ``cols`` to numbers and drop rows missing any of them; an absent column is an error."""
@@ -23,13 +25,13 @@ def _override_map(overrides: DataFrame | None) -> DataFrame | None:
 def fill_open(daily: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """On each ticker's last row only, use the live price when the open is 0 or missing.
 
-    ``overrides`` has ``ticker, price`` (one row per ticker, so it is
-    broadcast).  Other rows and valid opens are untouched.
+    ``overrides`` has ``ticker, price`` (one row per ticker, broadcast
+    when its size allows).  Other rows and valid opens are untouched.
     """
     if overrides is None:
         return daily
     last = F.max("date").over(Window.partitionBy("ticker"))
-    df = daily.join(F.broadcast(_override_map(overrides)), "ticker", "left")
+    df = daily.join(small_side(_override_map(overrides)), "ticker", "left")
     bad = F.col("open").isNull() | (F.col("open") == 0)
     fixed = F.when((F.col("date") == last) & bad & F.col("_override").isNotNull(),
                    F.col("_override").cast(daily.schema["open"].dataType)).otherwise(F.col("open"))
@@ -60,7 +62,7 @@ def carry_forward(features: DataFrame, as_of, overrides: DataFrame | None = None
     existing = features.withColumn("_prev_close", F.lag("close").over(w)).withColumn("_copy", F.lit(False))
     both = existing.unionByName(copies.select(*existing.columns))
     if ov is not None:
-        both = both.join(F.broadcast(ov), "ticker", "left")
+        both = both.join(small_side(ov), "ticker", "left")
     else:
         both = both.withColumn("_override", F.lit(None).cast("double"))
     own = F.when(~F.col("_copy") & (F.col("open") != 0), F.col("open"))

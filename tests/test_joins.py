@@ -1,0 +1,25 @@
+"""Size-checked broadcast of a join side."""
+
+from marketframe.operators.joins import small_side
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_broadcasts_only_within_the_limit(spark):
+    big = spark.range(0, 2000).withColumnRenamed("id", "k")
+    side = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k long, v string")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(small_side(side, max_rows=3), "k", "left")
+        beyond = big.join(small_side(side, max_rows=2), "k", "left")
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(beyond)
+        assert sorted(within.where("v IS NOT NULL").collect()) == sorted(beyond.where("v IS NOT NULL").collect())
+        assert within.count() == beyond.count() == 2001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
