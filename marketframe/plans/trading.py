@@ -45,7 +45,7 @@ def contract_returns(spark: SparkSession, root: str, remaining_years: float = 0.
     reqs = _requests(spark, root)
     picks = opt.best_contract(opt.option_chain(reqs, carry=("max_premium",)))
     closes = (daily_bars(read_table(spark, root, "candles"))
-              .select("ticker", "date", F.col("close").cast("double").alias("exit_spot")))
+              .select("ticker", "date", F.col("close").cast("double").alias("exit_spot")).distinct())
     positions = (picks.join(reqs.select("request_id", "ticker", "date", "vix", "us10y"), "request_id")
                  .join(closes, ["ticker", "date"], "inner"))
     return opt.contract_returns(positions, remaining_years=remaining_years)
