@@ -164,27 +164,27 @@ def option_trades(signals: DataFrame, candles: DataFrame, balance: float = 1000.
     """Every gated signal traded as an option on the underlying, with ``signal_class`` kept.
 
     The contract is bought at the underlying's open (chain priced with that
-    day's VIX and yield opens) and settled at its close.  Per-date market
-    context is one row per date and is broadcast.
+    day's VIX and yield opens) and settled at its close.  The chain and the
+    pick depend only on the date and side, so they are computed once per
+    date (two rows per date, broadcast) and joined to the signals; signal
+    rows repeated in the input count once per ticker and date.
     """
     daily = daily_bars(candles)
     under = (daily.where(F.col("ticker") == underlying)
              .select("date", F.col("open").cast("double").alias("u_open"),
                      F.col("close").cast("double").alias("u_close")))
     context = under.join(macro_by_date(candles), "date", "left")
+    chain = opt.option_chain(context, keys=("date",), spot="u_open", vix="vix_open", rate="us10y_open",
+                             carry=("u_close",))
+    picks = (opt.offset_contract(chain, keys=("date", "u_close"), offset=offset, cap=F.lit(float(max_premium)))
+             .select("date", F.col("option_type").alias("side"), "option_type", "strike", "premium", "u_close"))
     opens = daily.select("ticker", "date", F.col("open").cast("double").alias("t_open"))
     bal = F.lit(float(balance))
     gated = signals.where(opt.tradable_signal(F.col("direction"), F.col("p"), bal))
-    market = (gated.join(F.broadcast(context), "date", "inner")
-              .join(opens, ["ticker", "date"], "left")
+    market = (gated.join(opens, ["ticker", "date"], "left").distinct()
               .withColumn("side", F.when(F.col("direction") == "UP", "call").otherwise("put")))
-    chain = opt.option_chain(market, keys=("ticker", "date"), spot="u_open", vix="vix_open",
-                             rate="us10y_open", carry=("side", "direction", "p", "signal_class", "u_close", "t_open"))
-    chain = chain.where(F.col("option_type") == F.col("side"))
-    picks = opt.offset_contract(chain, keys=("ticker", "date", "direction", "p", "signal_class", "u_close",
-                                             "t_open"), offset=offset, cap=F.lit(float(max_premium)))
     contracts = opt.contracts_for(bal, F.col("premium"), F.lit(opt.DEFAULT_RISK))
-    df = picks.withColumns({
+    df = market.join(F.broadcast(picks), ["date", "side"], "inner").withColumns({
         "position_size": contracts * F.col("premium") * opt.CONTRACT_SIZE,
         "exit_value": opt.intrinsic_value(F.col("option_type"), F.col("strike"), F.col("u_close")),
     })
