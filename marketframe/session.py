@@ -41,11 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, checkpoints and model bundles below it.
-    When the setting is absent (local runs and tests) a fresh folder is
-    created and recorded in the session so later calls agree.
+    When the setting is absent on a local master (local runs and tests) a
+    fresh folder is created and recorded in the session so later calls
+    agree; on a cluster a machine-local folder would not survive a lost
+    executor, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="marketframe-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
