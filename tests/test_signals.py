@@ -64,3 +64,51 @@ def test_account_balance_runs_in_date_then_ticker_order(spark):
     got = sorted((r.date, r.ticker, r.balance_after) for r in sig.with_account_balance(trades, 1000.0).collect())
     assert got == [(dt.date(2024, 1, 2), "A", 995.0), (dt.date(2024, 1, 2), "B", 1005.0),
                    (dt.date(2024, 1, 3), "A", 1006.0)]
+
+
+def _daily_candles(spark, rows):
+    from decimal import Decimal
+    return spark.createDataFrame(
+        [(t, "daily", dt.datetime(d.year, d.month, d.day), Decimal(str(o)), Decimal(str(max(o, c))),
+          Decimal(str(min(o, c))), Decimal(str(c)), 0) for t, d, o, c in rows],
+        "ticker string, timeframe string, ts timestamp_ntz, open decimal(8,2), high decimal(8,2), "
+        "low decimal(8,2), close decimal(8,2), volume long")
+
+
+def test_option_trades_match_one_chain_per_signal(spark):
+    from pyspark.sql import functions as F
+
+    from marketframe.operators import options as opt
+
+    d1, d2, d3 = dt.date(2024, 3, 4), dt.date(2024, 3, 5), dt.date(2024, 3, 6)
+    candles = _daily_candles(spark, [
+        ("XSP", d1, 510.4, 512.9), ("XSP", d2, 511.0, 507.2),
+        ("VIX", d1, 14.2, 14.0), ("VIX", d2, 15.1, 16.3), ("VIX", d3, 15.0, 15.2),
+        ("US10Y", d1, 4.2, 4.21), ("US10Y", d2, 4.18, 4.1), ("US10Y", d3, 4.1, 4.1),
+        ("A", d1, 50.0, 51.0), ("A", d2, 52.0, 50.5), ("A", d3, 50.0, 50.0),
+        ("B", d1, 20.0, 19.5), ("B", d2, 19.0, 19.2)])
+    signals = spark.createDataFrame([
+        ("A", d1, "UP", 0.61, 2), ("A", d1, "UP", 0.61, 2),   # the same signal twice counts once
+        ("B", d1, "DOWN", 0.40, 0), ("B", d2, "DOWN", 0.30, 1), ("A", d2, "UP", 0.70, 2),
+        ("B", d2, "UP", 0.52, 2),                               # too weak for a small account
+        ("A", d3, "UP", 0.80, 2)],                              # no underlying bar that day
+        "ticker string, date date, direction string, p double, signal_class int")
+    got = {(r.ticker, r.date): r for r in sig.option_trades(signals, candles).collect()}
+    assert set(got) == {("A", d1), ("B", d1), ("B", d2), ("A", d2)}
+
+    under = {d1: (510.4, 512.9, 14.2, 4.2), d2: (511.0, 507.2, 15.1, 4.18)}
+    opens = {("A", d1): 50.0, ("B", d1): 20.0, ("B", d2): 19.0, ("A", d2): 52.0}
+    for (ticker, date), r in got.items():
+        s_open, s_close, vix, rate = under[date]
+        side = "call" if r.prediction == "UP" else "put"
+        market = spark.createDataFrame([(1, s_open, vix, rate)], "request_id int, spot double, vix double, us10y double")
+        chain = opt.option_chain(market).where(F.col("option_type") == side)
+        pick = opt.offset_contract(chain, cap=F.lit(opt.DEFAULT_CAP)).first()
+        assert (r.option_type, r.strike, r.premium) == (side, pick.strike, pick.premium)
+        n = max(1, int(1000.0 * opt.DEFAULT_RISK // (opt.CONTRACT_SIZE * pick.premium)))
+        exit_value = max(0.0, s_close - pick.strike) if side == "call" else max(0.0, pick.strike - s_close)
+        assert abs(r.position_size - n * pick.premium * opt.CONTRACT_SIZE) < 1e-9
+        assert abs(r.exit_value - exit_value) < 1e-9
+        assert abs(r.performance_pct - (exit_value / pick.premium - 1.0) * 100.0) < 1e-9
+        assert r.result == ("WIN" if r.pnl_dollar > 0 else "LOSS")
+        assert r.actual == ("UP" if s_close > opens[(ticker, date)] else "DOWN")
