@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.session import shared_dir
+
 TRAIN_SHARE = 0.8
 HASH_BITS = 53
 
@@ -77,8 +79,8 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> Dat
     below each bracket and gathers only the values inside it (about
     6 n / accuracy per quantile), from which the exact order statistics are
     read.  Brackets are checked, and a feature whose bracket misses falls
-    back to Spark's exact ``percentile``.  Returns one row per feature with
-    a ``quantiles`` array in the order of ``qs``.
+    back to :func:`sorted_quantiles`.  Returns one row per feature with a
+    ``quantiles`` array in the order of ``qs``.
     """
     vals = long.where(F.col("value").isNotNull())
     counts = vals.groupBy("feature").agg(F.count("*").alias("n"))
@@ -108,12 +110,54 @@ def exact_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> Dat
     result = (exact.groupBy("feature")
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("q", "v"))), lambda x: x["v"]).alias("quantiles")))
     if missed:
-        fallback = (vals.where(F.col("feature").isin(missed)).groupBy("feature")
-                    .agg(F.percentile("value", list(qs)).alias("quantiles")))
+        fallback = sorted_quantiles(long.where(F.col("feature").isin(missed)), qs)
         result = result.where(~F.col("feature").isin(missed)).unionByName(fallback)
     return result
 
 
+POSITION_BITS = 33
+
+
+def sorted_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
+    """Exact quantiles per ``feature`` from one distributed sort, with no group in one task.
+
+    Values are range-partitioned and sorted by ``(feature, value)``; each
+    row's rank is its position inside its sorted partition plus the row
+    counts of the partitions before it (one row per partition, broadcast).
+    The sorted ranks are checkpointed to the shared folder so both passes
+    see the same order.  Only the rows at the wanted order statistics are
+    then kept, so memory per task stays bounded whatever the feature sizes.
+    """
+    vals = long.where(F.col("value").isNotNull()).select("feature", F.col("value").cast("double").alias("value"))
+    ordered = (vals.orderBy("feature", "value")
+               .withColumn("_id", F.monotonically_increasing_id())
+               .withColumns({"_part": F.shiftright(F.col("_id"), POSITION_BITS),
+                             "_pos": F.col("_id").bitwiseAND((1 << POSITION_BITS) - 1)})
+               .drop("_id"))
+    shared_dir(long.sparkSession)
+    ordered = ordered.checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_part").agg(F.count("*").alias("_c"))
+               .select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off")))
+    ranked = (ordered.join(F.broadcast(offsets), "_part")
+              .withColumn("_rank", F.col("_off") + F.col("_pos")))
+    spans = ranked.groupBy("feature").agg(F.min("_rank").alias("_start"), F.count("*").alias("n"))
+    wanted = spans.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+    pos = F.col("q") * (F.col("n") - 1)
+    wanted = wanted.withColumns({"k_lo": F.col("_start") + F.floor(pos).cast("long"),
+                                 "k_hi": F.col("_start") + F.ceil(pos).cast("long"),
+                                 "frac": pos - F.floor(pos)})
+    hit = (F.col("_rank") == F.col("k_lo")) | (F.col("_rank") == F.col("k_hi"))
+    picked = (ranked.join(F.broadcast(wanted), "feature").where(hit)
+              .groupBy("feature", "q", "frac")
+              .agg(F.max(F.when(F.col("_rank") == F.col("k_lo"), F.col("value"))).alias("v_lo"),
+                   F.max(F.when(F.col("_rank") == F.col("k_hi"), F.col("value"))).alias("v_hi")))
+    v = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+    return (picked.groupBy("feature")
+            .agg(F.transform(F.sort_array(F.collect_list(F.struct("q", v.alias("v")))),
+                             lambda x: x["v"]).alias("quantiles")))
+
+
 def _bracket_rows(sketch: DataFrame, rows) -> DataFrame:
     """One row per feature and wanted quantile with its sketch bracket ``[lo, hi]``."""
     parts = [sketch.select("feature", "n", F.lit(q).alias("q"), F.col("_a")[lo].alias("lo"),
