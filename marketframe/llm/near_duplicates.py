@@ -214,3 +214,18 @@ def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray) -> tu
     agreeing = _agreeing(sample[left], sample[right])
     likely = (agreeing >= MIN_AGREEING_SAMPLES) & (left != right)
     return left[likely], right[likely], agreeing[likely]
+
+
+def deduplicated(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all do.
+    """
+    kept = near_duplicates(spark, docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")))
+
+
+def group_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of the documents table."""
+    return near_duplicates(spark, spark.read.parquet(f"{root}/documents.parquet"))

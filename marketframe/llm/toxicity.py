@@ -105,6 +105,16 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                clean = model.scores(kernel_values(piece.column("text"), model.shares)) < 0.5
+                yield piece.filter(pa.array(clean))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _scores(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
