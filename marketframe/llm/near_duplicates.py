@@ -28,7 +28,9 @@ HASHES = TREES * DEPTH
 MIN_SIMILARITY_PCT = 75
 # Of 128 two-bit samples, documents of similarity 0.75 agree in 104 on average (deviation 4.4).
 MIN_AGREEING_SAMPLES = 86
-# How many places apart sorted documents still are candidates.
+# From so many on, a link to the region's typical member is all but certain (similarity about 0.87).
+SETTLED_SAMPLES = 115
+# How many places apart sorted documents still are candidates, unless both have such a link.
 REACH = 12
 # Pairs of one much-linked document that are compared in one task.
 PARTNERS_PER_TASK = 256
@@ -66,7 +68,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    (docs.join(involved, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
+    # These ids grow with the corpus, so the join is never planned as a broadcast.
+    (docs.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -113,7 +116,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
               .select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"),
                       F.explode(F.expr("sequence(0, tasks - 1)")).alias("task")))
     common = F.size(F.array_intersect("hub_shingles", "shingles"))
-    return (ranked.join(copies, ["hub", "task"])
+    return (ranked.hint("merge").join(copies, ["hub", "task"])
             .join(sets.withColumnRenamed("doc_id", "leaf"), "leaf")
             .select("hub", "leaf", common.alias("common"),
                     (F.size("hub_shingles") + F.size("shingles")).alias("total"))
@@ -191,10 +194,7 @@ def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray) -> tu
     rows = len(tree)
     equal = (branch[1:] == branch[:-1]) & (tree[1:] == tree[:-1])[:, None]
     shared = np.concatenate([[0], np.cumprod(equal, axis=1).sum(axis=1)])
-    pairs, branching = [], np.cumsum(shared == 0)
-    for distance in range(1, min(REACH, rows - 1) + 1):
-        left = np.flatnonzero(branching[distance:] == branching[:-distance])
-        pairs.append((left, left + distance))
+    pairs, settled = [], np.zeros(rows, bool)
     unexplained = np.ones(rows, bool)
     for depth in range(1, DEPTH + 1):
         region = np.cumsum(shared < depth)
@@ -209,7 +209,16 @@ def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray) -> tu
         best = np.maximum.reduceat(likeness * rows + np.arange(len(members)), starts) % rows
         typical = members[np.repeat(best, sizes)]
         pairs.append((typical, members))
-        unexplained[members[_agreeing(sample[typical], sample[members]) >= MIN_AGREEING_SAMPLES]] = False
+        alike = _agreeing(sample[typical], sample[members])
+        unexplained[members[alike >= MIN_AGREEING_SAMPLES]] = False
+        settled[members[alike >= SETTLED_SAMPLES]] = True
+    branching = np.cumsum(shared == 0)
+    for distance in range(1, min(REACH, rows - 1) + 1):
+        near = branching[distance:] == branching[:-distance]
+        if distance > 1:
+            near &= ~(settled[distance:] & settled[:-distance])
+        left = np.flatnonzero(near)
+        pairs.append((left, left + distance))
     left, right = (np.concatenate(side) for side in zip(*pairs))
     agreeing = _agreeing(sample[left], sample[right])
     likely = (agreeing >= MIN_AGREEING_SAMPLES) & (left != right)
