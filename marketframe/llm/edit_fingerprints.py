@@ -122,7 +122,7 @@ def likeness(a: str, b: str) -> Column:
     return F.size(same) / F.lit(float(SAMPLES))
 
 
-def similar_pairs(fingerprinted: DataFrame, minimum: float = 0.8, band: int = 8) -> DataFrame:
+def similar_pairs(fingerprinted: DataFrame, minimum: float = 0.8, band: int = 4) -> DataFrame:
     """Pairs of documents whose ``fingerprint`` agrees in a band of samples and by ``minimum`` in all.
 
     Takes ``doc_id, fingerprint``; returns ``doc_id, other_id, likeness``

@@ -38,8 +38,9 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     Card numbers must pass the Luhn check and still do afterwards, with
     spaces and dashes where they were. Dates must exist and lie in
     1901-2096; they move within their 28-year calendar cycle. Numbers that
-    fail their check stay as they are. Texts keep their length; null and
-    empty texts are returned unchanged, with 0 replacements. Other columns
+    fail their check stay as they are. Only network addresses may change
+    their number of digits. Null and empty texts are returned unchanged, with
+    0 replacements. Other columns
     and repeated rows pass through.
     """
     source = F.col("row.text").cast("string")
