@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    return pseudonymised(docs, spark.conf.get(KEY_SETTING, "set your own key")).select(docs.columns)
+    return (pseudonymised(docs, spark.conf.get(KEY_SETTING, "set your own key"))
+            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
