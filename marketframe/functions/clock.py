@@ -24,6 +24,13 @@ REGULAR_SESSION = ("09:30:00", "16:00:00")
 PREMARKET_SESSION = ("04:00:00", "09:29:00")
 
 
+def wall_clock(value) -> Column:
+    """A date, datetime or ISO text as ``timestamp_ntz``, the same in every session time zone."""
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None)
+    return F.lit(value if isinstance(value, str) else value.isoformat()).cast("timestamp_ntz")
+
+
 def canonical_timeframe(name: str) -> str:
     """Map a timeframe name or alias to its canonical name; unknown names raise."""
     key = TIMEFRAME_ALIASES.get(name, name)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.clock import canonical_timeframe, in_session
+from marketframe.functions.clock import canonical_timeframe, in_session, wall_clock
 from marketframe.operators.indicators import series_window, sma_strict_col
 from marketframe.sources.schemas import CANDLE_COLUMNS
 
@@ -25,9 +25,9 @@ def read_candles(candles: DataFrame, timeframe: str, tickers=None, start=None, e
     if tickers is not None:
         df = df.where(F.col("ticker").isin(list(tickers)))
     if start is not None:
-        df = df.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+        df = df.where(F.col("ts") >= wall_clock(start))
     if end is not None:
-        df = df.where(F.col("ts") <= F.lit(end).cast("timestamp_ntz"))
+        df = df.where(F.col("ts") <= wall_clock(end))
     return df.select(*CANDLE_COLUMNS)
 
 
@@ -80,8 +80,8 @@ def latest_bars(candles: DataFrame, timeframe: str = "5min",
     The rank filter plans as a per-partition group limit before the shuffle.
     """
     tf = canonical_timeframe(timeframe)
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    end = wall_clock(as_of)
+    start = wall_clock(as_of - dt.timedelta(days=days))
     df = candles.where((F.col("timeframe") == tf) & (F.col("ts") >= start) & (F.col("ts") <= end))
     newest = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
     kept = df.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= limit)
@@ -98,9 +98,9 @@ def ma_snapshot(candles: DataFrame, as_of=dt.datetime(2024, 12, 31, 20, 0),
     keeps at most 20 rows per ticker and timeframe), then folded into one
     row per ticker.
     """
-    end = F.lit(as_of).cast("timestamp_ntz")
-    d_start = F.lit(as_of - dt.timedelta(days=daily_days)).cast("timestamp_ntz")
-    i_start = F.lit(as_of - dt.timedelta(days=intraday_days)).cast("timestamp_ntz")
+    end = wall_clock(as_of)
+    d_start = wall_clock(as_of - dt.timedelta(days=daily_days))
+    i_start = wall_clock(as_of - dt.timedelta(days=intraday_days))
     tf, ts = F.col("timeframe"), F.col("ts")
     recent = candles.where((ts <= end) & (((tf == "daily") & (ts >= d_start))
                                           | ((tf == "5min") & (ts >= i_start))))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.joins import small_side
 
 
 def complete_rows(df: DataFrame, cols) -> DataFrame:
@@ -25,13 +24,12 @@ def _override_map(overrides: DataFrame | None) -> DataFrame | None:
 def fill_open(daily: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """On each ticker's last row only, use the live price when the open is 0 or missing.
 
-    ``overrides`` has ``ticker, price`` (one row per ticker, broadcast
-    when its size allows).  Other rows and valid opens are untouched.
+    ``overrides`` has ``ticker, price`` (one row per ticker).  Other rows and valid opens are untouched.
     """
     if overrides is None:
         return daily
     last = F.max("date").over(Window.partitionBy("ticker"))
-    df = daily.join(small_side(_override_map(overrides)), "ticker", "left")
+    df = daily.join(_override_map(overrides), "ticker", "left")
     bad = F.col("open").isNull() | (F.col("open") == 0)
     fixed = F.when((F.col("date") == last) & bad & F.col("_override").isNotNull(),
                    F.col("_override").cast(daily.schema["open"].dataType)).otherwise(F.col("open"))
@@ -45,12 +43,14 @@ def carry_forward(features: DataFrame, as_of, overrides: DataFrame | None = None
     A ticker without one gets a copy of its latest row (indicators included)
     dated ``as_of``, whose open is the override or the latest close and whose
     macro opens are the latest macro closes.  An existing ``as_of`` row takes
-    the override, else its own non-zero open, else the previous close.
+    the override, else its own non-zero open, else the previous close, and a
+    missing macro open becomes that series' latest close before. Rows dated
+    after ``as_of`` never matter.
     """
     as_of_col = F.lit(as_of).cast("date")
     ov = _override_map(overrides)
     cols = features.columns
-    latest = features.groupBy("ticker").agg(F.max_by(F.struct(*cols), "date").alias("_r")).select("_r.*")
+    latest = features.where(F.col("date") <= as_of_col).groupBy("ticker").agg(F.max_by(F.struct(*cols), "date").alias("_r")).select("_r.*")
     has_today = features.where(F.col("date") == as_of_col).select("ticker")
     copies = (latest.join(has_today, "ticker", "left_anti").withColumn("_prev_close", F.col("close"))
               .withColumn("_copy", F.lit(True)))
@@ -60,9 +60,14 @@ def carry_forward(features: DataFrame, as_of, overrides: DataFrame | None = None
     copies = copies.withColumn("date", as_of_col)
     w = Window.partitionBy("ticker").orderBy("date")
     existing = features.withColumn("_prev_close", F.lag("close").over(w)).withColumn("_copy", F.lit(False))
+    for open_col, close_col in macro_pairs:
+        if open_col in cols and close_col in cols:
+            previous = F.last(close_col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+            existing = existing.withColumn(open_col, F.when(
+                (F.col("date") == as_of_col) & F.col(open_col).isNull(), previous).otherwise(F.col(open_col)))
     both = existing.unionByName(copies.select(*existing.columns))
     if ov is not None:
-        both = both.join(small_side(ov), "ticker", "left")
+        both = both.join(ov, "ticker", "left")
     else:
         both = both.withColumn("_override", F.lit(None).cast("double"))
     own = F.when(~F.col("_copy") & (F.col("open") != 0), F.col("open"))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.clock import wall_clock
+
 # Built-in registry rows for the macro and underlying series:
 # symbol, name, sector (all active).
 BUILT_IN_SYMBOLS = [
@@ -77,7 +79,7 @@ def upsert_symbols(current: DataFrame, incoming: DataFrame, as_of=DEFAULT_AS_OF)
     An incoming NULL overwrites the stored value.  A full outer join on
     ``symbol``; both sides are one row per symbol.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = wall_clock(as_of)
     inc = incoming.select(F.col("symbol").alias("symbol"), F.col("name").alias("i_name"),
                           F.col("sector").alias("i_sector"), F.col("is_active").alias("i_active"),
                           F.lit(True).alias("_incoming"))
@@ -110,7 +112,7 @@ def find_symbols(symbols: DataFrame, active_only: bool = False, sector: str | No
     if sector is not None:
         df = df.where(F.col("sector") == sector)
     if created_since is not None:
-        df = df.where(F.col("created_at") >= F.lit(created_since).cast("timestamp_ntz"))
+        df = df.where(F.col("created_at") >= wall_clock(created_since))
     if text:
         needle = F.lower(F.lit(text))
         hit = F.lit(False)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.clock import wall_clock
 from marketframe.operators import indicators as ind
 from marketframe.operators.candles import attach_macro
 from marketframe.operators.labels import DOWN, UP, daily_bars, first_touch_labels
@@ -36,7 +37,7 @@ def _from_start(candles: DataFrame, start) -> DataFrame:
     """Candles on or after ``start``; windows then start there (short averages depend on it)."""
     if start is None:
         return candles
-    return candles.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+    return candles.where(F.col("ts") >= wall_clock(start))
 
 
 def _pct_diff(avg: str, base: str):

@@ -145,9 +145,9 @@ def resample_candles(spark: SparkSession, root: str, target: str = "30min",
     return candles_ops.resample_candles(candles(spark, root), target, start_time, end_time)
 
 
-def macro_by_date(spark: SparkSession, root: str) -> DataFrame:
+def macro_by_date(spark: SparkSession, root: str, tickers=candles_ops.MACRO_TICKERS) -> DataFrame:
     """VIX and US10Y daily opens and closes per date."""
-    return candles_ops.macro_by_date(candles(spark, root))
+    return candles_ops.macro_by_date(candles(spark, root), tickers)
 
 
 def daily_with_macro(spark: SparkSession, root: str) -> DataFrame:
@@ -181,10 +181,10 @@ def evaluation_inputs(spark: SparkSession, root: str, model_type: str = "touch",
                                       up, down, underlying)
 
 
-def model_data_export(spark: SparkSession, root: str, tickers=None, start=None, end=None,
+def model_data_export(spark: SparkSession, root: str, tickers=None, start=None, end=None, up=labels.UP, down=labels.DOWN,
                       out_path: str | None = None) -> DataFrame:
     """Touch features for a ticker list and date range, written as JSON records and read back in order."""
-    df = features.model_data_export(candles(spark, root), tickers, start, end)
+    df = features.model_data_export(candles(spark, root), tickers, start, end, up, down)
     path = out_path or os.path.join(run_dir(spark, "model-data-export"), "records")
     sinks.export_records(df, path)
     return spark.read.schema(df.schema).json(path).orderBy("ticker", "date")

@@ -52,9 +52,13 @@ def contract_returns(spark: SparkSession, root: str, remaining_years: float = 0.
 
 
 def size_positions(spark: SparkSession, root: str, balances=(1000.0, 4000.0, 10000.0, 25000.0),
-                   scale_by_confidence: bool = False) -> DataFrame:
-    """Position sizes of each request's best contracts for several account balances."""
-    return opt.size_positions(best_contract(spark, root), balances=balances,
+                   scale_by_confidence: bool = False, confidence: float = 0.55) -> DataFrame:
+    """Position sizes of each request's best contracts for several account balances.
+
+    With ``scale_by_confidence`` the share at risk follows ``confidence``, that of the model behind the trades.
+    """
+    trades = best_contract(spark, root).withColumn("confidence", F.lit(float(confidence)))
+    return opt.size_positions(trades, balances=balances,
                               scale_by_confidence=scale_by_confidence)
 
 
