@@ -28,6 +28,10 @@ GRAM_LENGTHS = (5, 6, 7)
 MIN_TOXIC_TEXTS = 3
 GAP_WEIGHT = 0.5
 SHARPNESS = 6.0
+# Words less like every landmark than this count as unlike.
+MIN_LIKENESS = 0.5
+# Text handled at once; a word takes far more memory here than its letters.
+PIECE_BYTES = 1_000_000
 
 WORD_START = 31
 # Letters are 1 to 26 in either case, digits that stand in for letters count as those, bytes of
@@ -109,7 +113,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 clean = model.scores(kernel_values(piece.column("text"), model.shares)) < 0.5
                 yield piece.filter(pa.array(clean))
     return docs.mapInArrow(run, docs.schema)
@@ -118,7 +122,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _scores(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 scores = model.scores(kernel_values(piece.column("text"), model.shares))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
     return run
@@ -127,7 +131,7 @@ def _scores(model: ToxicityModel):
 def _kernels(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 rows = kernel_values(piece.column("text"), model.shares).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("toxic"), pa.array([r.tobytes() for r in rows], pa.binary())], ["toxic", "kernel"])
@@ -174,20 +178,23 @@ def kernel_values(column: pa.Array, shares: np.ndarray) -> np.ndarray:
     _, first, same = np.unique(word_hashes(letters, starts, stops), return_index=True, return_inverse=True)
     letters, starts = _picked(letters, starts, stops, first)
     # No landmark's value exceeds the sum of each subsequence's largest share.
-    largest, bound = shares.max(axis=1), np.zeros(len(letters) + 1)
+    largest, bound = shares.max(axis=1), np.zeros(len(letters), np.float32)
     for at, codes, weight in subsequences(letters, starts):
         bound[at] += weight * largest[codes]
-    near = np.flatnonzero(np.add.reduceat(bound, starts) >= 0.4)
+    near = np.flatnonzero(np.add.reduceat(bound, starts) >= MIN_LIKENESS)
+    if not len(near):
+        return result
     letters, starts = _picked(letters, starts, np.append(starts[1:], len(letters)), near)
-    values = np.zeros((len(first), shares.shape[1]))
-    if len(near):
-        sums = np.zeros((len(letters), shares.shape[1]))
-        for at, codes, weight in subsequences(letters, starts):
-            sums[at] += weight * shares[codes]
-        values[near] = np.minimum(np.add.reduceat(sums, starts, axis=0), 1)
-    told = np.flatnonzero(np.isin(same, near))
-    np.maximum.at(result, rows[told], values[same[told]])
-    return result
+    sums = np.zeros((len(letters), shares.shape[1]), np.float32)
+    for at, codes, weight in subsequences(letters, starts):
+        sums[at] += np.float32(weight) * shares[codes]
+    values = np.minimum(np.add.reduceat(sums, starts, axis=0), 1)
+    place = np.full(len(first), -1)
+    place[near] = np.arange(len(near))
+    told = np.flatnonzero(place[same] >= 0)
+    texts = np.flatnonzero(np.diff(rows[told], prepend=-1))
+    result[rows[told[texts]]] = np.maximum.reduceat(values[place[same[told]]], texts, axis=0)
+    return np.where(result >= MIN_LIKENESS, result, 0)
 
 
 def _picked(letters, starts, stops, which) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +207,7 @@ def _picked(letters, starts, stops, which) -> tuple[np.ndarray, np.ndarray]:
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each string of landmark length occurs."""
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PIECE_BYTES):
             toxic = piece.column("toxic").to_numpy(zero_copy_only=False)
             letters, starts, rows = letter_words(piece.column("text"))
             sizes = np.diff(np.append(starts, len(letters)))
@@ -244,7 +251,7 @@ def _landmarks(grams: list[int]) -> tuple[list[str], np.ndarray]:
     # A word that contains a landmark has the value 1 whatever else it holds.
     norms = [np.sqrt(sum(w * w * len(codes) for _, codes, w in subsequences(_letters(s), np.zeros(1, np.int64))))
              for s in strings]
-    return strings, np.stack([c / n for c, n in zip(columns, norms)], axis=1)
+    return strings, np.stack([c / n for c, n in zip(columns, norms)], axis=1).astype(np.float32)
 
 
 def _letters(string: str) -> np.ndarray:
