@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 NO_PAIR = np.int32(2**31 - 1)
 # Words a task remembers before it starts anew, and the length from which a word is merged by itself.
-KNOWN_WORDS, LONG_WORD = 400_000, 512
+KNOWN_WORDS, LONG_WORD = 300_000, 512
 
 
 class PairTable:
@@ -85,16 +85,17 @@ class BytePairEncoder:
         self.spelled = np.frombuffer(b"".join(tokens), np.uint8)
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.begins = np.cumsum(self.lengths) - self.lengths
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words merged so far, also at the end of a task, as its worker goes on to others."""
         self.known: dict[str, int] = {}
         self.pool, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text begins; null texts have none."""
         if len(self.known) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         known, numbers, counts = self.known, [], []
         before = len(known)
         for text in texts:
@@ -245,6 +246,7 @@ def encoded(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
                 ids, begins = encoder.encode(piece.column("text").to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), lists], ["doc_id", "ids"])
+        encoder.forget()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, ids array<int>"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a single longer text is a piece of its own.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 2_000_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True

@@ -31,7 +31,7 @@ SHARPNESS = 6.0
 # Words less like every landmark than this count as unlike.
 MIN_LIKENESS = 0.5
 # Text handled at once; a word takes far more memory here than its letters.
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 500_000
 
 WORD_START = 31
 # Letters are 1 to 26 in either case, digits that stand in for letters count as those, bytes of
