@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a single longer text is a piece of its own.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True
@@ -42,6 +42,8 @@ def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Itera
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield batch.slice(start, stop - start)
+    # Python workers live on between tasks; what Arrow no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
