@@ -82,9 +82,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     first = spark.read.parquet(f"{folder}/first")
     labels = component_labels(spark, first)
     a, b = (labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in")) for end in "ab")
-    apart = (candidates.join(a, "a", "left").join(b, "b", "left")
-             .where("coalesce(a_in, a) <> coalesce(b_in, b)").select("a", "b"))
-    confirmed(apart, sets).write.parquet(f"{folder}/rest")
+    (candidates.join(a, "a", "left").join(b, "b", "left")
+     .where("coalesce(a_in, a) <> coalesce(b_in, b)").select("a", "b").write.parquet(f"{folder}/apart"))
+    confirmed(spark.read.parquet(f"{folder}/apart"), sets).write.parquet(f"{folder}/rest")
     rest = spark.read.parquet(f"{folder}/rest")
     labels = component_labels(spark, labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
                               .unionByName(rest))
