@@ -8,6 +8,10 @@ is the pair of each document and the region's most typical member, at a prefix
 depth that grows until the region's members resemble that one. A region of n
 documents thus costs about n candidates, never n squared. Candidates are
 confirmed on the full shingle sets.
+
+The forest is searched twice: first for direct neighbours and typical members,
+then, with those groups known, wider neighbourhoods are searched for documents
+of other groups only.
 """
 
 from __future__ import annotations
@@ -28,9 +32,7 @@ HASHES = TREES * DEPTH
 MIN_SIMILARITY_PCT = 75
 # Of 128 two-bit samples, documents of similarity 0.75 agree in 104 on average (deviation 4.4).
 MIN_AGREEING_SAMPLES = 86
-# From so many on, a link to the region's typical member is all but certain (similarity about 0.87).
-SETTLED_SAMPLES = 115
-# How many places apart sorted documents still are candidates, unless both have such a link.
+# How many places apart sorted documents of different groups still are candidates.
 REACH = 12
 # Pairs of one much-linked document that are compared in one task.
 PARTNERS_PER_TASK = 256
@@ -56,38 +58,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     "signature binary, sample binary").write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
-    unique = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set, "signature", "sample")
-              .agg(F.min("doc_id").alias("first_id")))
-    forest = (unique.select(F.col("first_id").alias("doc_id"), "sample", "signature",
-                            F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-              .withColumn("branch", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
-              .select("tree", "branch", "doc_id", "sample"))
-    (forest.repartitionByRange("tree", "branch", "doc_id").sortWithinPartitions("tree", "branch", "doc_id")
-     .mapInArrow(_neighbours, "a long, b long, agreeing int")
-     .groupBy("a", "b").agg(F.max("agreeing").alias("agreeing")).write.parquet(f"{folder}/candidates"))
-    candidates = spark.read.parquet(f"{folder}/candidates")
-
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # These ids grow with the corpus, so the join is never planned as a broadcast.
-    (docs.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
-     .write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    # First each document meets its likeliest partner; then every candidate pair still apart.
-    ends = candidates.select("a", "b", "agreeing").unionByName(
-        candidates.select(F.col("b").alias("a"), F.col("a").alias("b"), "agreeing"))
-    likeliest = (ends.groupBy("a").agg(F.max(F.struct("agreeing", "b")).alias("best"))
-                 .select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct())
-    confirmed(likeliest, sets).write.parquet(f"{folder}/first")
-    first = spark.read.parquet(f"{folder}/first")
-    labels = component_labels(spark, first)
-    a, b = (labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in")) for end in "ab")
-    (candidates.join(a, "a", "left").join(b, "b", "left")
-     .where("coalesce(a_in, a) <> coalesce(b_in, b)").select("a", "b").write.parquet(f"{folder}/apart"))
-    confirmed(spark.read.parquet(f"{folder}/apart"), sets).write.parquet(f"{folder}/rest")
-    rest = spark.read.parquet(f"{folder}/rest")
+    (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set, "signature", "sample")
+     .agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/unique"))
+    unique = spark.read.parquet(f"{folder}/unique")
+
+    candidate_pairs(unique.withColumn("component", F.col("first_id")), 1).write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    confirmed(near, shingle_sets(docs, near, f"{folder}/near_sets")).write.parquet(f"{folder}/first")
+    labels = component_labels(spark, spark.read.parquet(f"{folder}/first"))
+
+    grouped = (unique.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
+               .withColumn("component", F.coalesce("component", "first_id")))
+    candidate_pairs(grouped, REACH).write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    confirmed(apart, shingle_sets(docs, apart, f"{folder}/apart_sets")).write.parquet(f"{folder}/rest")
     labels = component_labels(spark, labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                              .unionByName(rest))
+                              .unionByName(spark.read.parquet(f"{folder}/rest")))
 
     groups = (unique.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
               .select(*same_set, F.coalesce("component", "first_id").alias("component")))
@@ -97,6 +83,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def candidate_pairs(unique: DataFrame, reach: int) -> DataFrame:
+    """``(a, b)`` for likely pairs of ``unique(first_id, component, signature, sample)``.
+
+    Only documents of different components make a pair. ``reach`` is how many
+    places apart in a tree they may stand.
+    """
+    forest = (unique.select(F.col("first_id").alias("doc_id"), "component", "sample", "signature",
+                            F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+              .withColumn("branch", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
+              .select("tree", "branch", "doc_id", "component", "sample"))
+    return (forest.repartitionByRange("tree", "branch", "doc_id").sortWithinPartitions("tree", "branch", "doc_id")
+            .mapInArrow(_neighbours(reach), "a long, b long").distinct())
+
+
+def shingle_sets(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents in ``pairs(a, b)``, written to ``path``."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # These ids grow with the corpus, so the join is never planned as a broadcast.
+    (docs.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
+     .write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs(a, b)`` whose ``sets(doc_id, shingles)`` are similar enough.
 
@@ -171,31 +180,32 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return HASHES - np.bitwise_count((other | other >> np.uint64(1)) & _LOW_BITS).sum(axis=1, dtype=np.int32)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of a sorted run of trees. The last row of a batch also opens the next one."""
-    last = None
-    for batch in batches:
-        if last is not None:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        if batch.num_rows == 0:
-            continue
-        last = batch.slice(batch.num_rows - 1)
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        tree = batch.column("tree").to_numpy(zero_copy_only=False)
-        left, right, agreeing = region_pairs(tree, _matrix(batch.column("branch"), np.uint32),
-                                             _matrix(batch.column("sample"), np.uint64))
-        a, b = ids[left], ids[right]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
-                                          pa.array(agreeing)], ["a", "b", "agreeing"])
-
-
-def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row numbers and agreement of candidate pairs among rows sorted by tree and branch."""
+def _neighbours(reach: int):
+    """Candidate pairs of a sorted run of trees. The last rows of a batch also open the next one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if last is not None:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            if batch.num_rows == 0:
+                continue
+            last = batch.slice(max(batch.num_rows - reach, 0))
+            ids, tree, component = (batch.column(name).to_numpy(zero_copy_only=False)
+                                    for name in ("doc_id", "tree", "component"))
+            left, right = region_pairs(tree, _matrix(batch.column("branch"), np.uint32),
+                                       _matrix(batch.column("sample"), np.uint64), component, reach)
+            a, b = ids[left], ids[right]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    return run
+
+
+def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray, component: np.ndarray,
+                 reach: int) -> tuple[np.ndarray, ...]:
+    """Row numbers of candidate pairs among rows sorted by tree and branch."""
     rows = len(tree)
     equal = (branch[1:] == branch[:-1]) & (tree[1:] == tree[:-1])[:, None]
     shared = np.concatenate([[0], np.cumprod(equal, axis=1).sum(axis=1)])
-    pairs, settled = [], np.zeros(rows, bool)
-    unexplained = np.ones(rows, bool)
+    pairs, unexplained = [], np.ones(rows, bool)
     for depth in range(1, DEPTH + 1):
         region = np.cumsum(shared < depth)
         members = np.flatnonzero(unexplained & (np.bincount(region)[region] > 2))
@@ -211,18 +221,15 @@ def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray) -> tu
         pairs.append((typical, members))
         alike = _agreeing(sample[typical], sample[members])
         unexplained[members[alike >= MIN_AGREEING_SAMPLES]] = False
-        settled[members[alike >= SETTLED_SAMPLES]] = True
     branching = np.cumsum(shared == 0)
-    for distance in range(1, min(REACH, rows - 1) + 1):
-        near = branching[distance:] == branching[:-distance]
-        if distance > 1:
-            near &= ~(settled[distance:] & settled[:-distance])
-        left = np.flatnonzero(near)
+    for distance in range(1, min(reach, rows - 1) + 1):
+        left = np.flatnonzero(branching[distance:] == branching[:-distance])
         pairs.append((left, left + distance))
-    left, right = (np.concatenate(side) for side in zip(*pairs))
-    agreeing = _agreeing(sample[left], sample[right])
-    likely = (agreeing >= MIN_AGREEING_SAMPLES) & (left != right)
-    return left[likely], right[likely], agreeing[likely]
+    left, right = (np.concatenate(side) for side in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
+    apart = component[left] != component[right]
+    left, right = left[apart], right[apart]
+    likely = _agreeing(sample[left], sample[right]) >= MIN_AGREEING_SAMPLES
+    return left[likely], right[likely]
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame) -> DataFrame:
