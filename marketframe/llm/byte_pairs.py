@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.text import pieces
+from marketframe.llm.text import pieces, release_memory
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -247,6 +247,7 @@ def encoded(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), lists], ["doc_id", "ids"])
         encoder.forget()
+        release_memory()
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, ids array<int>"))
@@ -268,6 +269,7 @@ def decoded(spark: SparkSession, tokens: DataFrame, ranks_path: str) -> DataFram
                                               [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, texts.cast(pa.binary())],
                                                  ["doc_id", "ids", "data"])
+        release_memory()
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
 

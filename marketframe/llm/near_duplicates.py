@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.components import component_labels
-from marketframe.llm.text import mixed, pieces, shingles
+from marketframe.llm.text import mixed, pieces, release_memory, shingles
 from marketframe.session import run_dir
 
 TREES, DEPTH = 16, 8
@@ -196,6 +196,7 @@ def _neighbours(reach: int):
                                        _matrix(batch.column("sample"), np.uint64), component, reach)
             a, b = ids[left], ids[right]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        release_memory()
     return run
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _PLACES = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                     0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 _powers: dict[int, np.ndarray] = {}
+# Only the GNU C library keeps freed memory until it is asked to trim.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +45,14 @@ def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Itera
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield batch.slice(start, stop - start)
-    # Python workers live on between tasks; what Arrow no longer needs goes back to the system.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back to the system what Arrow and NumPy have freed, as Python workers live on between tasks."""
     pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -54,12 +63,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _places(base: int, size: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64, kept for the next call."""
+    """1, base, base^2, ... modulo 2^64; those for a usual piece of text are kept for the next call."""
     known = _powers.get(base)
     if known is None or len(known) < size:
         steps = np.full(max(size, PIECE_BYTES), base, np.uint64)
         steps[0] = 1
-        known = _powers[base] = np.cumprod(steps)
+        known = np.cumprod(steps)
+        if size <= PIECE_BYTES:
+            _powers[base] = known
     return known[:size]
 
 
