@@ -61,22 +61,14 @@ def open_close_labels(candles: DataFrame, open_ticker_map: dict | None = None,
     ``call_put`` 0.
     """
     daily = daily_bars(candles).select("ticker", "date", "open", "close")
-    rows = daily.select("ticker", "date")
-
-    def side(mapping, column, alias):
-        if not mapping:
-            return rows.join(daily.select("ticker", "date", F.col(column).alias(alias)),
-                             ["ticker", "date"], "left")
-        pairs = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-        source = F.coalesce(pairs[F.col("ticker")], F.col("ticker"))
-        keyed = rows.withColumn("source_ticker", source)
-        prices = daily.select(F.col("ticker").alias("source_ticker"), "date", F.col(column).alias(alias))
-        return keyed.join(prices, ["source_ticker", "date"], "left").drop("source_ticker")
-
-    opened = side(open_ticker_map, "open", "o")
-    closed = side(close_ticker_map, "close", "c")
-    both = opened.join(closed, ["ticker", "date"], "left")
-    o, c = F.col("o").cast("double"), F.col("c").cast("double")
+    both = daily
+    for mapping, column in ((open_ticker_map, "open"), (close_ticker_map, "close")):
+        if mapping:
+            pairs = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+            prices = daily.select(F.col("ticker").alias("source_ticker"), "date", column)
+            both = (both.drop(column).withColumn("source_ticker", F.coalesce(pairs[F.col("ticker")], "ticker"))
+                    .join(prices, ["source_ticker", "date"], "left"))
+    o, c = F.col("open").cast("double"), F.col("close").cast("double")
     pct = F.try_divide(c - o, o) * 100.0
     return both.select("ticker", "date", pct.alias("open_close_pct"),
                        F.when(pct > 0, 1).otherwise(0).cast("int").alias("call_put"))

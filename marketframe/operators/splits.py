@@ -70,102 +70,39 @@ def long_features(df: DataFrame, features, keys=("ticker", "date")) -> DataFrame
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(long: DataFrame, qs=QUARTILES, accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per ``feature``.
 
-    No feature's values are gathered in one task.  An approximate sketch
-    (``percentile_approx``, rank error at most n / accuracy) brackets each
-    wanted order statistic; one distributed pass then counts the values
-    below each bracket and gathers only the values inside it (about
-    6 n / accuracy per quantile), from which the exact order statistics are
-    read.  Brackets are checked, and a feature whose bracket misses falls
-    back to :func:`sorted_quantiles`.  Returns one row per feature with a
-    ``quantiles`` array in the order of ``qs``.
+    Equal values are counted before anything is sorted, so a frequent value is
+    one row. The distinct values are dealt by range; a value's first rank is
+    its count of smaller values within its range plus the rows of the ranges
+    before it. No task holds a whole feature. The ranges are checkpointed, as
+    both passes must see the same ones. Returns a row per feature with a
+    ``quantiles`` array in the order of ``qs``; NULL values don't count.
     """
-    vals = long.where(F.col("value").isNotNull())
-    counts = vals.groupBy("feature").agg(F.count("*").alias("n"))
-    margin = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
-    sketch = vals.groupBy("feature").agg(F.percentile_approx("value", probes, accuracy).alias("_a"))
-    rows = []
-    for q in qs:
-        lo_i, hi_i = probes.index(min(1.0, max(0.0, q - margin))), probes.index(min(1.0, max(0.0, q + margin)))
-        rows.append((float(q), lo_i, hi_i))
-    brackets = _bracket_rows(sketch.join(counts, "feature"), rows)
-    pos = F.col("q") * (F.col("n") - 1)
-    brackets = brackets.withColumns({"k_lo": F.floor(pos).cast("long"), "k_hi": F.ceil(pos).cast("long"),
-                                     "frac": pos - F.floor(pos)})
-    inside = F.col("value").between(F.col("lo"), F.col("hi"))
-    gathered = (vals.join(F.broadcast(brackets), "feature")
-                .groupBy("feature", "q", "n", "k_lo", "k_hi", "frac")
-                .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"),
-                     F.sort_array(F.collect_list(F.when(inside, F.col("value")))).alias("cand")))
-    size = F.size("cand")
-    ok = (F.col("below") <= F.col("k_lo")) & (F.col("below") + size > F.col("k_hi"))
-    v_lo = F.element_at("cand", (F.col("k_lo") - F.col("below") + 1).cast("int"))
-    v_hi = F.element_at("cand", (F.col("k_hi") - F.col("below") + 1).cast("int"))
-    exact = gathered.select("feature", "q", ok.alias("ok"),
-                            F.when(ok, v_lo + (v_hi - v_lo) * F.col("frac")).alias("v")).cache()
-    missed = [r["feature"] for r in exact.where(~F.col("ok")).select("feature").distinct().collect()]
-    result = (exact.groupBy("feature")
-              .agg(F.transform(F.sort_array(F.collect_list(F.struct("q", "v"))), lambda x: x["v"]).alias("quantiles")))
-    if missed:
-        fallback = sorted_quantiles(long.where(F.col("feature").isin(missed)), qs)
-        result = result.where(~F.col("feature").isin(missed)).unionByName(fallback)
-    return result
-
-
-POSITION_BITS = 33
-
-
-def sorted_quantiles(long: DataFrame, qs=QUARTILES) -> DataFrame:
-    """Exact quantiles per ``feature`` from one distributed sort, with no group in one task.
-
-    Values are range-partitioned and sorted by ``(feature, value)``; each
-    row's rank is its position inside its sorted partition plus the row
-    counts of the partitions before it (one row per partition, broadcast).
-    The sorted ranks are checkpointed to the shared folder so both passes
-    see the same order.  Only the rows at the wanted order statistics are
-    then kept, so memory per task stays bounded whatever the feature sizes.
-    """
-    vals = long.where(F.col("value").isNotNull()).select("feature", F.col("value").cast("double").alias("value"))
-    ordered = (vals.orderBy("feature", "value")
-               .withColumn("_id", F.monotonically_increasing_id())
-               .withColumns({"_part": F.shiftright(F.col("_id"), POSITION_BITS),
-                             "_pos": F.col("_id").bitwiseAND((1 << POSITION_BITS) - 1)})
-               .drop("_id"))
     shared_dir(long.sparkSession)
-    ordered = ordered.checkpoint()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ordered.groupBy("_part").agg(F.count("*").alias("_c"))
-               .select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off")))
-    ranked = (ordered.join(F.broadcast(offsets), "_part")
-              .withColumn("_rank", F.col("_off") + F.col("_pos")))
-    spans = ranked.groupBy("feature").agg(F.min("_rank").alias("_start"), F.count("*").alias("n"))
-    wanted = spans.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-    pos = F.col("q") * (F.col("n") - 1)
-    wanted = wanted.withColumns({"k_lo": F.col("_start") + F.floor(pos).cast("long"),
-                                 "k_hi": F.col("_start") + F.ceil(pos).cast("long"),
-                                 "frac": pos - F.floor(pos)})
-    hit = (F.col("_rank") == F.col("k_lo")) | (F.col("_rank") == F.col("k_hi"))
-    picked = (ranked.join(F.broadcast(wanted), "feature").where(hit)
-              .groupBy("feature", "q", "frac")
-              .agg(F.max(F.when(F.col("_rank") == F.col("k_lo"), F.col("value"))).alias("v_lo"),
-                   F.max(F.when(F.col("_rank") == F.col("k_hi"), F.col("value"))).alias("v_hi")))
-    v = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    return (picked.groupBy("feature")
-            .agg(F.transform(F.sort_array(F.collect_list(F.struct("q", v.alias("v")))),
-                             lambda x: x["v"]).alias("quantiles")))
-
-
-def _bracket_rows(sketch: DataFrame, rows) -> DataFrame:
-    """One row per feature and wanted quantile with its sketch bracket ``[lo, hi]``."""
-    parts = [sketch.select("feature", "n", F.lit(q).alias("q"), F.col("_a")[lo].alias("lo"),
-                           F.col("_a")[hi].alias("hi")) for q, lo, hi in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = (long.where(F.col("value").isNotNull())
+              .groupBy("feature", F.col("value").cast("double").alias("value")).agg(F.count("*").alias("copies"))
+              .repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()).checkpoint())
+    whole = Window.partitionBy("feature")
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (counts.groupBy("feature", "part").agg(F.sum("copies").alias("rows"))
+             .select("feature", "part", F.sum("rows").over(whole).alias("n"),
+                     F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+    smaller = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (counts.join(F.broadcast(parts), ["feature", "part"])
+              .withColumn("first", F.col("before") + F.coalesce(F.sum("copies").over(smaller), F.lit(0))))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("first") <= rank) & (rank < F.col("first") + F.col("copies")), F.col("value")))
+
+    places = [F.lit(float(q)) * (F.col("n") - 1) for q in qs]
+    found = ranked.groupBy("feature", "n").agg(
+        *[at(F.floor(place)).alias(f"low_{i}") for i, place in enumerate(places)],
+        *[at(F.ceil(place)).alias(f"high_{i}") for i, place in enumerate(places)])
+    return found.select("feature", F.array(*[
+        F.col(f"low_{i}") + (F.col(f"high_{i}") - F.col(f"low_{i}")) * (place - F.floor(place))
+        for i, place in enumerate(places)]).alias("quantiles"))
 
 
 def robust_stats(train: DataFrame, features) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.clock import wall_clock
 from marketframe.operators import indicators as ind
 from marketframe.operators.candles import attach_macro
 from marketframe.operators.labels import DOWN, UP, daily_bars, first_touch_labels
+from marketframe.operators.prep import carry_forward
 from marketframe.operators.sessions import premarket_summary, premarket_trend
 
 TOUCH_FEATURES = ["premarket_pct_change", "last_pm_9ma_diff", "last_pm_20ma_diff",
@@ -130,18 +131,19 @@ def direction_features(candles: DataFrame, start=None, point_in_time: bool = Fal
 
 
 def _request_windows(requests: DataFrame, candles: DataFrame, lookback_days: int):
-    """Each request's own daily series from ``date - lookback_days`` to its date.
+    """The daily series from ``date - lookback_days`` to ``date`` of each ticker and date asked for.
 
-    Requests are expanded to their calendar days and equi-joined to daily
-    bars on ``(ticker, date)``, so every request meets only its own window's
-    bars.  Returns the windowed daily rows and the candles of the requested
-    days (for per-day pre-market and label work).
+    Requests for the same ticker and date share one series. Each is expanded
+    to its calendar days and equi-joined to daily bars on ``(ticker, date)``,
+    so it meets only its own window's bars.  Returns the windowed daily rows
+    and the candles of the requested days (for per-day pre-market and label
+    work).
     """
+    wanted = requests.select("ticker", "date").distinct()
     offsets = F.explode(F.sequence(F.lit(-lookback_days), F.lit(0)))
-    days = (requests.select("request_id", "ticker", F.col("date").alias("request_date"), offsets.alias("_o"))
+    days = (wanted.select("ticker", F.col("date").alias("request_date"), offsets.alias("_o"))
             .withColumn("date", F.date_add(F.col("request_date"), F.col("_o"))).drop("_o"))
     daily = daily_bars(candles).join(days, ["ticker", "date"], "inner")
-    wanted = requests.select("ticker", "date").distinct()
     day_candles = candles.join(wanted,
                                (candles.ticker == wanted.ticker) & (F.to_date(candles.ts) == wanted.date),
                                "left_semi")
@@ -152,21 +154,47 @@ def touch_features_at(requests: DataFrame, candles: DataFrame, lookback_days: in
                       up=UP, down=DOWN) -> DataFrame:
     """Touch features of each request's ticker on its date, from ``lookback_days`` of history.
 
-    Windows run per request, so each request sees exactly the warm-up it
-    would have had if computed alone.  Keyed by ``request_id``.
+    Windows run per ticker and date, so each request sees exactly the warm-up
+    it would have had if computed alone.  Keyed by ``request_id``.
     """
     daily, day_candles = _request_windows(requests, candles, lookback_days)
-    daily = _touch_daily(daily, ind.series_window("request_id"))
-    daily = daily.where(F.col("date") == F.col("request_date"))
-    return _touch_assemble(daily, day_candles, up, down, keys=("request_id", "ticker", "date"))
+    daily = _touch_daily(daily, ind.series_window("ticker", "request_date"))
+    rows = _touch_assemble(daily.where(F.col("date") == F.col("request_date")), day_candles, up, down)
+    return requests.select("request_id", "ticker", "date").join(rows, ["ticker", "date"])
 
 
 def direction_features_at(requests: DataFrame, candles: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Direction features of each request's ticker on its date, from ``lookback_days`` of history."""
     daily, day_candles = _request_windows(requests, candles, lookback_days)
-    daily = _direction_daily(daily, ind.series_window("request_id"))
-    daily = daily.where(F.col("date") == F.col("request_date"))
-    return _direction_assemble(daily, day_candles, candles, keys=("request_id", "ticker", "date"))
+    daily = _direction_daily(daily, ind.series_window("ticker", "request_date"))
+    rows = _direction_assemble(daily.where(F.col("date") == F.col("request_date")), day_candles, candles)
+    return requests.select("request_id", "ticker", "date").join(rows, ["ticker", "date"])
+
+
+def live_features(candles: DataFrame, as_of, prices: DataFrame | None = None, lookback_days: int = 60) -> DataFrame:
+    """Direction features of every ticker for ``as_of``, before that day has closed.
+
+    A ticker without a bar that day gets one that opens at its live price
+    (``prices(ticker, price)``) or its latest close. Indicators and macro
+    closes are those of the day before, as known at the open; pre-market
+    features are the latest known ones. Candles after ``as_of`` never matter.
+    Tickers with too short a history for an indicator have no row.
+    """
+    day = _as_date(as_of)
+    recent = candles.where((F.col("ts") >= wall_clock(day - dt.timedelta(days=lookback_days)))
+                           & (F.col("ts") < wall_clock(day + dt.timedelta(days=1))))
+    daily = carry_forward(attach_macro(daily_bars(recent), recent), day, prices)
+    daily = daily.withColumn("ts", F.col("date").cast("timestamp_ntz"))
+    w = ind.series_window()
+    df = (_direction_daily(daily, w, point_in_time=True)
+          .join(premarket_trend(recent).drop("bars"), ["ticker", "date"], "left"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    latest = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumns({
+        **{c: F.last(c, ignorenulls=True).over(before) for c in ("vix_close", "us10y_close")},
+        **{c: F.last(c, ignorenulls=True).over(latest) for c in ("pm_ma9", "pm_ma20", "pm_ma9_slope", "pm_ma20_slope")}})
+    return (df.where(F.col("date") == F.lit(day)).select("ticker", "date", *DIRECTION_FEATURES)
+            .dropna(subset=DIRECTION_FEATURES))
 
 
 def features_map(names) -> F.Column:

@@ -7,9 +7,11 @@ default to the values the model and chart code use.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION
 from marketframe.operators import candles as candles_ops
@@ -173,6 +175,14 @@ def direction_features(spark: SparkSession, root: str, start=None) -> DataFrame:
     return features.direction_features(candles(spark, root), start)
 
 
+def live_features(spark: SparkSession, root: str, as_of=None, prices: DataFrame | None = None) -> DataFrame:
+    """A row per ticker that the direction model can score on ``as_of`` (the newest stored day) before its close."""
+    bars = candles(spark, root)
+    if as_of is None:
+        as_of = labels.daily_bars(bars).agg(F.max("date")).first()[0]
+    return features.live_features(bars, as_of or dt.date.today(), prices)
+
+
 def evaluation_inputs(spark: SparkSession, root: str, model_type: str = "touch", start=None,
                       trained_through=None, up=labels.UP, down=labels.DOWN,
                       underlying: str = "XSP") -> DataFrame:

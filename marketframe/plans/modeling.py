@@ -16,7 +16,7 @@ from marketframe.operators import options as opt
 from marketframe.operators import signals as sig
 from marketframe.operators import splits
 from marketframe.operators.candles import daily_with_macro
-from marketframe.operators.labels import daily_bars, first_touch_labels
+from marketframe.operators.labels import daily_bars
 from marketframe.plans import features as feat
 from marketframe.plans import models
 from marketframe.session import run_dir
@@ -203,10 +203,9 @@ def evaluate_signals(spark: SparkSession, root: str, bundle_path: str | None = N
                           .cast("int").alias("predicted"))
     sinks.write_table(sig.confusion_matrix(preds), os.path.join(folder, "confusion_matrix"))
     sinks.write_table(sig.classification_report(preds), os.path.join(folder, "classification_report"))
-    candles = _candles(spark, root)
-    labels = first_touch_labels(candles, meta["thresholds"]["up"], meta["thresholds"]["down"])
+    labels = preds.select("ticker", "date", F.col("actual").alias("move_status")).distinct()
     outcomes = sig.signal_outcomes(preds.select("ticker", "date", F.col("predicted").alias("prediction")),
-                                   labels, daily_bars(candles))
+                                   labels, daily_bars(_candles(spark, root)))
     ledger = sig.equity_curve(outcomes, initial, risk)
     path = os.path.join(folder, "signal_ledger")
     sinks.write_table(ledger, path)

@@ -58,21 +58,21 @@ def test_exact_quantiles_match_numpy(spark):
     data = {"a": rng.normal(size=5000), "b": np.round(rng.uniform(size=3001), 2), "c": np.array([4.0])}
     rows = [(f, float(v)) for f, arr in data.items() for v in arr] + [("a", None)]
     long = spark.createDataFrame(rows, "feature string, value double")
-    got = {r.feature: r.quantiles for r in splits.exact_quantiles(long, accuracy=100).collect()}
+    got = {r.feature: r.quantiles for r in splits.exact_quantiles(long).collect()}
     for f, arr in data.items():
         exp = np.quantile(arr, [0.25, 0.5, 0.75])
         assert np.allclose(got[f], exp, rtol=0, atol=1e-12), (f, got[f], exp)
 
 
-def test_sorted_quantiles_match_numpy(spark):
+def test_quantiles_of_frequent_values_match_numpy(spark):
     import numpy as np
     rng = np.random.default_rng(11)
     data = {"a": rng.normal(size=4000), "b": np.round(rng.uniform(size=2001), 1), "c": np.array([4.0]),
-            "d": np.array([2.0, 2.0, 2.0, 9.0])}
+            "d": np.array([2.0, 2.0, 2.0, 9.0]), "mostly zero": np.append(np.zeros(900), rng.normal(size=100))}
     rows = [(f, float(v)) for f, arr in data.items() for v in arr] + [("a", None), ("d", None)]
     long = spark.createDataFrame(rows, "feature string, value double").repartition(5)
     qs = (0.1, 0.25, 0.5, 0.75, 0.9)
-    got = {r.feature: r.quantiles for r in splits.sorted_quantiles(long, qs).collect()}
+    got = {r.feature: r.quantiles for r in splits.exact_quantiles(long, qs).collect()}
     assert set(got) == set(data)
     for f, arr in data.items():
         exp = np.quantile(arr, qs)
