@@ -45,7 +45,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     source = F.col("row.text").cast("string")
     found = (F.when(source.contains("@"), F.regexp_extract_all(source, F.lit(ANY), F.lit(0)))
-             .when(source.rlike(r"\d\d"), F.regexp_extract_all(source, F.lit(WITHOUT_EMAIL), F.lit(0))))
+             .otherwise(F.regexp_extract_all(source, F.lit(WITHOUT_EMAIL), F.lit(0))))
     values = F.transform("found", lambda value: F.struct(value.alias("old"), _pseudonym(value, key).alias("new")))
     parts = F.when(F.size("found") > 0, F.zip_with(F.split(source, ANY, -1), values, lambda text, value: F.struct(
         F.concat(text, F.coalesce(value["new"], F.lit(""))).alias("text"),
