@@ -17,15 +17,17 @@ KEY_SETTING = "spark.marketframe.pseudonymKey"
 
 # Java patterns; a match must not be part of a longer word or number.
 CARD = r"\d(?:[ -]?\d){12,18}(?![\w-])"
+# The longest reading at every place a card can start, also inside another one.
+CARD_STARTS = rf"(?=\d)(?<![\w./+-])(?=({CARD}))"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
-NUMBER = rf"(?=[\d(+])(?<![\w./+-])(?:{DATE}|{CARD}|{PHONE}|{ADDRESS})"
 EMAIL = r"(?<![^\s<>\"'(),;:|])[^\s@<>\"'(),;:|]++@(?:[\w-]+\.)+[A-Za-z]{2,}"
 LABEL = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?"
 CREDENTIAL = rf"AKIA[0-9A-Z]{{16}}(?!\w)|{LABEL}[\w+/.-]{{8,}}"
-WITHOUT_EMAIL = f"{NUMBER}|{CREDENTIAL}"
-ANY = f"{WITHOUT_EMAIL}|{EMAIL}"
+# What is looked for before and after a text's own card numbers.
+BEFORE_CARDS = rf"(?=[\d(+])(?<![\w./+-])(?:{DATE}"
+AFTER_CARDS = rf"|{PHONE}|{ADDRESS})|{CREDENTIAL}"
 
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"/": "MM/dd/yyyy", r"^\d\d\.": "dd.MM.yyyy"}
 # Between 1901 and 2096 the calendar repeats every 28 years, which have 21 * 487 days.
@@ -36,7 +38,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; ``n_replaced`` counts the changed places.
 
     Card numbers must pass the Luhn check and still do afterwards, with
-    spaces and dashes where they were. Dates must exist and lie in
+    spaces and dashes where they were; numbers beside them, such as an expiry
+    date or a count, are not taken for a part of them. Dates must exist and lie in
     1901-2096; they move within their 28-year calendar cycle. Numbers that
     fail their check stay as they are. Only network addresses may change
     their number of digits. Null and empty texts are returned unchanged, with
@@ -44,13 +47,14 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     and repeated rows pass through.
     """
     source = F.col("row.text").cast("string")
-    found = (F.when(source.contains("@"), F.regexp_extract_all(source, F.lit(ANY), F.lit(0)))
-             .otherwise(F.regexp_extract_all(source, F.lit(WITHOUT_EMAIL), F.lit(0))))
+    pattern = F.concat(F.lit(BEFORE_CARDS), _card_choices(source), F.lit(AFTER_CARDS),
+                       F.when(source.contains("@"), f"|{EMAIL}").otherwise(""))
     values = F.transform("found", lambda value: F.struct(value.alias("old"), _pseudonym(value, key).alias("new")))
-    parts = F.when(F.size("found") > 0, F.zip_with(F.split(source, ANY, -1), values, lambda text, value: F.struct(
+    parts = F.when(F.size("found") > 0, F.zip_with(F.split(source, F.col("pattern"), -1), values, lambda text, value: F.struct(
         F.concat(text, F.coalesce(value["new"], F.lit(""))).alias("text"),
         F.coalesce(value["new"] != value["old"], F.lit(False)).alias("changed"))))
-    row = (docs.select(F.struct("*").alias("row")).select("row", found.alias("found"))
+    row = (docs.select(F.struct("*").alias("row")).select("row", pattern.alias("pattern"))
+           .select("row", "pattern", F.regexp_extract_all(source, F.col("pattern"), F.lit(0)).alias("found"))
            .select("row", parts.alias("parts")))
     text = F.when(F.col("parts").isNull(), F.col("row.text")).otherwise(F.array_join("parts.text", ""))
     changed = F.coalesce(F.size(F.filter("parts.changed", lambda x: x)), F.lit(0))
@@ -59,8 +63,30 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
                        F.when(F.col("parts").isNull(), F.lit(0)).otherwise(changed).alias("n_replaced")))
 
 
+def _card_choices(text: Column) -> Column:
+    """Alternatives of a pattern for the card numbers in ``text`` that pass the Luhn check, longest first.
+
+    A number that fails is left out, so it can't hide a card or phone number inside it.
+    """
+    def readings(longest: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(13), F.length(longest)),
+                        lambda end: F.substring(longest, end, F.lit(2)).rlike("^[0-9](?:[ -]|$)"))
+        return F.filter(F.transform(ends, lambda end: F.substring(longest, F.lit(1), end)), lambda reading: (
+            F.length(_digits(reading)) >= 13) & _luhn(_digits(reading)))
+
+    starts = F.regexp_extract_all(text, F.lit(CARD_STARTS), F.lit(1))
+    cards = F.array_sort(F.array_distinct(F.flatten(F.transform(starts, readings))),
+                         lambda a, b: F.length(b) - F.length(a))
+    return F.when(F.size(starts) > 0, F.array_join(
+        F.transform(cards, lambda card: F.concat(F.lit("|"), card, F.lit(r"(?!\w|-(?!\d))"))), "")).otherwise("")
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _pseudonym(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     label = F.regexp_extract(value, f"^{LABEL}", 0)
     return (F.when(label != "", F.concat(label, permuted(
                 F.substring(value, F.length(label) + 1, F.length(value)), key, "credential")))
@@ -69,8 +95,7 @@ def _pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^(?:{PHONE})$"), _with_digits(value, F.concat(
                 _head(digits, 10), permuted(_tail(digits, 10), key, "phone"))))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-            .when(value.rlike(f"^(?:{CARD})$"), F.when(_luhn(digits), _with_digits(value, _card(digits, key)))
-                  .otherwise(value))
+            .when(value.rlike(f"^(?:{CARD})$"), _with_digits(value, _card(digits, key)))
             .otherwise(permuted(value, key, "credential")))
 
 
