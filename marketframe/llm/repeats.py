@@ -1,11 +1,10 @@
-"""Passages that repeat across documents, by a sparse suffix array over words.
-
-Only suffixes that start at minimisers are kept: the 12-word strings with the
-smallest hash among 39 in a row. The choice depends on the words alone, so two
-copies of a passage of 50 words have a kept suffix in common. Suffixes whose
-first 12 words occur once are dropped; the others are sorted by what follows,
-neighbours from different documents are compared and their match is extended
-to the right and to the left.
+"""Passages that repeat across documents, found by the hashes of 50 words in a row.
+
+Only places near a minimiser that occurs in several documents are hashed:
+minimisers are the 12-word strings with the smallest hash among 39 in a row.
+The choice depends on the words alone, so two copies of a passage of 50 words
+have one in common. The hashes are sorted, so that each passage stands beside
+its copies however many documents share a part of it.
 """
 
 from __future__ import annotations
@@ -23,13 +22,10 @@ from marketframe.session import run_dir
 PASSAGE_WORDS = 50
 HEAD_WORDS = 12
 WINDOW = PASSAGE_WORDS - HEAD_WORDS + 1
-# Words beside a kept suffix that are compared. The next kept one is at most WINDOW words away,
-# so the matches of a longer passage's suffixes overlap and add up to all of it.
-RIGHT, LEFT = PASSAGE_WORDS, WINDOW
-# Sorted neighbours from other documents that a suffix is compared with on either side.
-REACH = 8
 
-SUFFIX = "doc_id long, word long, head long, right binary, left binary"
+PASSAGE = "passage long, doc_id long, word int"
+# Marks of the first and last document in a sorted part.
+FIRST, LAST = 0, 1
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -51,22 +47,24 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     places = (suffixes.join(spark.read.parquet(f"{folder}/heads"), "head").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set("word")).alias("words")))
     places.write.parquet(f"{folder}/places")
-    sided = (docs.join(spark.read.parquet(f"{folder}/places"), "doc_id").mapInArrow(_with_sides, SUFFIX)
-             .repartitionByRange("head", "right", "doc_id", "word")
-             .sortWithinPartitions("head", "right", "doc_id", "word"))
-    sided.mapInArrow(_matches, f"{SUFFIX}, n_words int, other_id long").write.parquet(f"{folder}/matches")
+    # One document's copies of a passage are never cut apart, as they have the same key.
+    hashed = (docs.join(spark.read.parquet(f"{folder}/places"), "doc_id").mapInArrow(_passages, PASSAGE)
+              .repartitionByRange("passage", "doc_id").sortWithinPartitions("passage", "doc_id"))
+    hashed.mapInArrow(_matches, f"{PASSAGE}, edge int, other_id long").write.parquet(f"{folder}/matches")
     found = spark.read.parquet(f"{folder}/matches")
-    # The first and last suffixes of each sorted part meet their neighbours from other parts here.
-    edges = (found.where("right IS NOT NULL").select("doc_id", "word", "head", "right", "left").coalesce(1)
-             .sortWithinPartitions("head", "right", "doc_id", "word").mapInArrow(_matches, found.schema))
-    matches = (found.unionByName(edges).where("right IS NULL")
-               .select("doc_id", F.col("word").alias("start"), (F.col("word") + F.col("n_words")).alias("stop"), "other_id"))
-    order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (matches.groupBy("doc_id", "start", "stop").agg(F.min("other_id").alias("other_id"))
-            .withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    # The first and last document of each sorted part meet their neighbours from other parts here.
+    copies = Window.partitionBy("passage").orderBy("doc_id")
+    before = F.max(F.when(F.col("edge") == LAST, F.col("doc_id"))).over(copies.rangeBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(F.col("edge") == FIRST, F.col("doc_id"))).over(copies.rangeBetween(1, Window.unboundedFollowing))
+    edges = (found.where("edge IS NOT NULL")
+             .withColumn("other_id", F.when(F.col("edge") == FIRST, before).otherwise(after)).where("other_id IS NOT NULL"))
+    matches = (found.where("edge IS NULL").unionByName(edges)
+               .select("doc_id", F.col("word").cast("long").alias("word"), "other_id"))
+    order = Window.partitionBy("doc_id").orderBy("word")
+    apart = F.coalesce(F.col("word") - F.lag("word").over(order) > PASSAGE_WORDS, F.lit(True))
+    return (matches.withColumn("new", apart.cast("int"))
             .withColumn("stretch", F.sum("new").over(order)).groupBy("doc_id", "stretch")
-            .agg(F.min("start").alias("first_word"), (F.max("stop") - F.min("start")).alias("n_words"),
+            .agg(F.min("word").alias("first_word"), (F.max("word") - F.min("word") + PASSAGE_WORDS).alias("n_words"),
                  F.min("other_id").alias("other_id")).drop("stretch"))
 
 
@@ -119,85 +117,88 @@ def _kept_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ["doc_id", "word", "head"])
 
 
-def _with_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each kept suffix with two bytes for every word to its right, and to its left from the nearest on."""
+def passage_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of every ``PASSAGE_WORDS`` words in a row."""
+    factor, width, part = np.full(1, 0x9E3779B97F4A7C15, np.uint64), 1, words
+    hashes, done = np.zeros(len(words) + 1, np.uint64), 0
+    # Hashes over powers of two, put together as the binary digits of the length say.
+    while width <= PASSAGE_WORDS:
+        if PASSAGE_WORDS & width:
+            hashes = hashes[:len(part) - done] * factor + part[done:]
+            done += width
+        part = part[:-width] * factor + part[width:]
+        factor, width = factor * factor, 2 * width
+    return mixed(hashes)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every 50 words in a row that contain the head of a kept suffix."""
     for batch in batches:
         for piece in pieces(batch, "text"):
             words, bounds = _words(piece)
+            if len(words) < PASSAGE_WORDS:
+                continue
             lists = piece.column("words")
-            counts = lists.value_lengths().to_numpy(zero_copy_only=False)
             places = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            rows = np.repeat(np.arange(piece.num_rows), counts)
+            rows = np.repeat(np.arange(piece.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            first = np.maximum(places - WINDOW + 1, 0)
+            stop = np.minimum(places, np.diff(bounds)[rows] - PASSAGE_WORDS) + 1
             # Repeated ids with different texts: a place may lie behind the end of one of them.
-            fits = places + HEAD_WORDS <= np.diff(bounds)[rows]
-            places, rows = places[fits], rows[fits]
-            at, ids = places + bounds[rows], piece.column("doc_id").to_numpy(zero_copy_only=False)[rows]
-            short = np.append(np.maximum(words >> np.uint64(48), 1).astype(np.uint16), np.uint16(0))
-            heads = np.zeros(len(at), np.uint64)
-            for i in range(HEAD_WORDS):
-                heads = heads * np.uint64(0x9E3779B97F4A7C15) + words[at + i]
-            right, left = at[:, None] + np.arange(RIGHT), at[:, None] - 1 - np.arange(LEFT)
-            right = short[np.where(right < bounds[rows + 1][:, None], right, len(words))]
-            left = short[np.where(left >= bounds[rows][:, None], left, len(words))]
-            for start in range(0, max(1, len(at)), 20_000):
-                part = slice(start, start + 20_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[part]), pa.array(places[part]), pa.array(mixed(heads[part]).view(np.int64)),
-                     pa.array([r.tobytes() for r in right[part]], pa.binary()),
-                     pa.array([r.tobytes() for r in left[part]], pa.binary())], ["doc_id", "word", "head", "right", "left"])
-
-
-def shared_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two rows have in common; the end of a text (0) matches nothing."""
-    return np.cumprod((a == b) & (a != 0), axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
+            fits = first < stop
+            size = len(words) + 1
+            marks = (np.bincount((bounds[rows] + first)[fits], minlength=size)
+                     - np.bincount((bounds[rows] + stop)[fits], minlength=size))
+            at = np.flatnonzero(np.cumsum(marks) > 0)
+            rows = np.searchsorted(bounds, at, side="right") - 1
+            ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(passage_hashes(words)[at].view(np.int64)), pa.array(ids[rows]),
+                 pa.array((at - bounds[rows]).astype(np.int32))], ["passage", "doc_id", "word"])
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of sorted suffixes with their neighbours; the outermost suffixes come back with their sides."""
-    names = ["doc_id", "word", "head", "right", "left", "n_words", "other_id"]
-
-    def edges(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*rows.select(names[:5]).columns, pa.nulls(rows.num_rows, pa.int32()),
-                                           pa.nulls(rows.num_rows, pa.int64())], names)
-
-    last = None
+    """Sorted passages that the document before or after also has; the outermost documents come back marked."""
+    names = ["passage", "doc_id", "word"]
+
+    def result(rows: list[np.ndarray], edge: int | None = None, other: np.ndarray | None = None) -> pa.RecordBatch:
+        size = len(rows[0])
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, rows), pa.nulls(size, pa.int32()) if edge is None else pa.array(np.full(size, edge, np.int32)),
+             pa.nulls(size, pa.int64()) if other is None else pa.array(other)], [*names, "edge", "other_id"])
+
+    def compared(rows: list[np.ndarray], begins: np.ndarray, before: tuple | None, after: tuple | None) -> pa.RecordBatch:
+        """``begins`` tells where each document's copies of a passage begin."""
+        passage, doc = rows[0][begins], rows[1][begins]
+        low, high = before or (passage[0], doc[0]), after or (passage[-1], doc[-1])
+        earlier, later = np.append(low[1], doc[:-1]), np.append(doc[1:], high[1])
+        same_before = (np.append(low[0], passage[:-1]) == passage) & (earlier != doc)
+        same_after = (np.append(passage[1:], high[0]) == passage) & (later != doc)
+        sizes = np.diff(np.append(begins, len(rows[0])))
+        other, found = np.repeat(np.where(same_before, earlier, later), sizes), np.repeat(same_before | same_after, sizes)
+        return result([r[found] for r in rows], other=other[found])
+
+    # The last document's copies wait for what follows them.
+    waiting, before = None, None
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        if last is None:
-            yield edges(_outermost(batch, first=True))
-        else:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        last = _outermost(batch, first=False)
-        ids, heads, words = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "head", "word"))
-        right, left = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(len(ids), -1)
-                       for c in ("right", "left"))
-        runs = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (heads[1:] != heads[:-1])]))
-        run = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(ids))))
-        found = []
-        for step in (*range(-REACH, 0), *range(1, REACH + 1)):
-            # The nearest row of the neighbouring document, seen from this one.
-            other = run + step
-            rows = np.flatnonzero((other >= 0) & (other < len(runs)))
-            other = other[rows]
-            beside = runs[other] if step > 0 else np.append(runs[1:], len(ids))[other] - 1
-            same = (heads[rows] == heads[beside]) & (ids[rows] != ids[beside])
-            rows, beside = rows[same], beside[same]
-            before = shared_words(left[rows], left[beside])
-            length = before + shared_words(right[rows], right[beside])
-            enough = length >= PASSAGE_WORDS
-            found.append(np.stack([ids[rows], words[rows] - before, length, ids[beside]])[:, enough])
-        doc, start, length, other = np.unique(np.concatenate(found, axis=1), axis=1)
-        nothing = pa.nulls(len(doc), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.nulls(len(doc), pa.int64()), nothing, nothing,
-                                          pa.array(length.astype(np.int32)), pa.array(other)], names)
-    if last is not None:
-        yield edges(last)
-
-
-def _outermost(batch: pa.RecordBatch, first: bool) -> pa.RecordBatch:
-    """The first or last ``REACH`` rows."""
-    return batch.slice(0, REACH) if first else batch.slice(max(0, batch.num_rows - REACH))
+        rows = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
+        if waiting is not None:
+            rows = [np.concatenate(both) for both in zip(waiting, rows)]
+        begins = np.flatnonzero(np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])))
+        last = begins[-1]
+        waiting = [r[last:] for r in rows]
+        if last == 0:
+            continue
+        if before is None:
+            yield result([r[:begins[1]] for r in rows], FIRST)
+        yield compared([r[:last] for r in rows], begins[:-1], before, (rows[0][last], rows[1][last]))
+        before = rows[0][last - 1], rows[1][last - 1]
+    if waiting is not None:
+        if before is None:
+            yield result(waiting, FIRST)
+        yield compared(waiting, np.zeros(1, np.int64), before, None)
+        yield result(waiting, LAST)
 
 
 def find_repeats(spark: SparkSession, root: str) -> DataFrame:
