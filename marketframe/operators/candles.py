@@ -73,18 +73,22 @@ def available_periods(candles: DataFrame, level: str = "month") -> DataFrame:
             .agg(F.count("*").alias("bars")))
 
 
-def latest_bars(candles: DataFrame, timeframe: str = "5min",
-                as_of=dt.datetime(2024, 12, 31, 20, 0), days: int = 4, limit: int = 1000) -> DataFrame:
+def latest_bars(candles: DataFrame, timeframe: str = "5min", as_of: dt.datetime | None = None, days: int = 4,
+                limit: int = 1000) -> DataFrame:
     """The newest ``limit`` bars per ticker in ``[as_of - days, as_of]``, numbered oldest first.
 
-    The rank filter plans as a per-partition group limit before the shuffle.
+    Without ``as_of`` each ticker's window ends at its own latest bar, so
+    every ticker appears. The rank filter plans as a per-partition group
+    limit before the shuffle.
     """
-    tf = canonical_timeframe(timeframe)
-    end = wall_clock(as_of)
-    start = wall_clock(as_of - dt.timedelta(days=days))
-    df = candles.where((F.col("timeframe") == tf) & (F.col("ts") >= start) & (F.col("ts") <= end))
+    df = candles.where(F.col("timeframe") == canonical_timeframe(timeframe))
+    if as_of is not None:
+        df = df.where((F.col("ts") >= wall_clock(as_of - dt.timedelta(days=days))) & (F.col("ts") <= wall_clock(as_of)))
     newest = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
     kept = df.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= limit)
+    if as_of is None:
+        kept = (kept.withColumn("_latest", F.max("ts").over(Window.partitionBy("ticker")))
+                .where(F.col("ts") >= F.col("_latest") - F.make_dt_interval(F.lit(days))))
     oldest = Window.partitionBy("ticker").orderBy("ts")
     return kept.select("ticker", "ts", F.row_number().over(oldest).cast("int").alias("position"),
                        "open", "high", "low", "close", "volume")

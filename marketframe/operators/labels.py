@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.clock import REGULAR_SESSION
@@ -38,17 +38,24 @@ def first_touch_labels(candles: DataFrame, up=UP, down=DOWN,
     opens = daily_bars(candles).select("ticker", "date", F.col("open").alias("day_open"))
     bars = session_bars(candles, start_time, end_time).select("ticker", "date", "ts", "high", "low")
     joined = bars.join(opens, ["ticker", "date"], "inner")
-    up_hit = F.col("high") >= F.col("day_open") * exact(up)
-    down_hit = F.col("low") <= F.col("day_open") * exact(down)
+    up_hit, down_hit = barrier_hits(up, down)
     agg = joined.groupBy("ticker", "date").agg(
         F.min(F.when(up_hit, F.col("ts"))).alias("first_up_ts"),
         F.min(F.when(down_hit, F.col("ts"))).alias("first_down_ts"))
-    u, d = F.col("first_up_ts"), F.col("first_down_ts")
-    status = (F.when(u.isNotNull() & (d.isNull() | (u < d)), F.lit(UP_CLASS))
-              .when(d.isNotNull() & (u.isNull() | (d < u)), F.lit(DOWN_CLASS))
-              .otherwise(F.lit(NEUTRAL_CLASS)))
     return agg.select("ticker", "date", "first_up_ts", "first_down_ts",
-                      status.cast("int").alias("move_status"))
+                      move_status(F.col("first_up_ts"), F.col("first_down_ts")).alias("move_status"))
+
+
+def barrier_hits(up=UP, down=DOWN) -> tuple[Column, Column]:
+    """Whether a bar reaches ``day_open`` times ``up``, and times ``down``."""
+    return F.col("high") >= F.col("day_open") * exact(up), F.col("low") <= F.col("day_open") * exact(down)
+
+
+def move_status(up_ts: Column, down_ts: Column) -> Column:
+    """The class of a day whose barriers were first touched at these times (NULL: never)."""
+    return (F.when(up_ts.isNotNull() & (down_ts.isNull() | (up_ts < down_ts)), F.lit(UP_CLASS))
+            .when(down_ts.isNotNull() & (up_ts.isNull() | (down_ts < up_ts)), F.lit(DOWN_CLASS))
+            .otherwise(F.lit(NEUTRAL_CLASS)).cast("int"))
 
 
 def open_close_labels(candles: DataFrame, open_ticker_map: dict | None = None,

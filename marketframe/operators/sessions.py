@@ -7,7 +7,7 @@ has days and no group grows with history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION, clock_seconds, in_session
@@ -52,6 +52,24 @@ def session_moving_averages(candles: DataFrame, start_time=PREMARKET_SESSION[0],
     return with_session_averages(bars).select("ticker", "ts", "date", "pm_ma9", "pm_ma20")
 
 
+def with_average_changes(bars: DataFrame) -> DataFrame:
+    """Add the session averages of every bar and their last two percent changes (``p0``, ``p1``)."""
+    bars, w, changes = with_session_averages(bars), _day_window(), {}
+    for n in (9, 20):
+        ma = F.col(f"pm_ma{n}")
+        prev1 = F.lag(ma, 1).over(w)
+        prev2 = F.lag(ma, 2).over(w)
+        changes[f"p0_{n}"] = pct_change(ma, prev1)
+        changes[f"p1_{n}"] = pct_change(prev1, prev2)
+    return bars.withColumns(changes)
+
+
+def last_bar(time) -> Column:
+    """Open, averages and changes at the greatest ``time``; rows where it is NULL don't count."""
+    return F.max_by(F.struct(F.col("open").cast("double").alias("open"), "pm_ma9", "pm_ma20",
+                             "p0_9", "p1_9", "p0_20", "p1_20"), time)
+
+
 def _premarket_last_changes(candles: DataFrame, start_time, end_time) -> DataFrame:
     """Per ticker and day: last open, last averages and their last two percent changes.
 
@@ -59,23 +77,18 @@ def _premarket_last_changes(candles: DataFrame, start_time, end_time) -> DataFra
     previous values; one aggregation over the same ``(ticker, date)``
     partitioning (no extra shuffle) takes the values at the last bar.
     """
-    bars = with_session_averages(session_bars(candles, start_time, end_time))
-    w = _day_window()
-    feats = {}
-    for n in (9, 20):
-        ma = F.col(f"pm_ma{n}")
-        prev1 = F.lag(ma, 1).over(w)
-        prev2 = F.lag(ma, 2).over(w)
-        feats[f"p0_{n}"] = pct_change(ma, prev1)
-        feats[f"p1_{n}"] = pct_change(prev1, prev2)
-    bars = bars.withColumns(feats)
-    last = F.max_by(F.struct(F.col("open").cast("double").alias("open"), "pm_ma9", "pm_ma20",
-                             "p0_9", "p1_9", "p0_20", "p1_20"), F.col("ts"))
+    bars = with_average_changes(session_bars(candles, start_time, end_time))
     return (bars.groupBy("ticker", "date")
-            .agg(last.alias("last"), F.count("*").alias("bars"))
+            .agg(last_bar(F.col("ts")).alias("last"), F.count("*").alias("bars"))
             .select("ticker", "date", "last.*", "bars"))
 
 
+def mean_change(n: int) -> Column:
+    """Mean of the last two changes of the ``n``-bar average; with two bars there is one, with one bar none."""
+    p0, p1 = F.col(f"p0_{n}"), F.col(f"p1_{n}")
+    return F.when(p1.isNull(), p0).otherwise((p0 + p1) / 2.0)
+
+
 def premarket_summary(candles: DataFrame, start_time=PREMARKET_SESSION[0],
                       end_time=PREMARKET_SESSION[1]) -> DataFrame:
     """Per ticker and day: last pre-market open, last averages, mean of their last two changes.
@@ -83,11 +96,6 @@ def premarket_summary(candles: DataFrame, start_time=PREMARKET_SESSION[0],
     With two bars the mean has one change; with one bar it is NULL.
     """
     s = _premarket_last_changes(candles, start_time, end_time)
-
-    def mean_change(n):
-        p0, p1 = F.col(f"p0_{n}"), F.col(f"p1_{n}")
-        return F.when(p1.isNull(), p0).otherwise((p0 + p1) / 2.0)
-
     return s.select("ticker", "date", F.col("open").alias("last_pm_open"), "pm_ma9", "pm_ma20",
                     mean_change(9).alias("pm_ma9_slope"), mean_change(20).alias("pm_ma20_slope"),
                     "bars")

@@ -164,7 +164,8 @@ def option_trades(signals: DataFrame, candles: DataFrame, balance: float = 1000.
     """Every gated signal traded as an option on the underlying, with ``signal_class`` kept.
 
     The contract is bought at the underlying's open (chain priced with that
-    day's VIX and yield opens) and settled at its close.  The chain and the
+    day's VIX and yield opens) and settled at its close; days without a
+    contract of a positive premium are not traded.  The chain and the
     pick depend only on the date and side, so they are computed once per
     date (two rows per date, broadcast) and joined to the signals; signal
     rows repeated in the input count once per ticker and date.
@@ -177,7 +178,7 @@ def option_trades(signals: DataFrame, candles: DataFrame, balance: float = 1000.
     chain = opt.option_chain(context, keys=("date",), spot="u_open", vix="vix_open", rate="us10y_open",
                              carry=("u_close",))
     picks = (opt.offset_contract(chain, keys=("date", "u_close"), offset=offset, cap=F.lit(float(max_premium)))
-             .select("date", F.col("option_type").alias("side"), "option_type", "strike", "premium", "u_close"))
+             .where("premium > 0").select("date", F.col("option_type").alias("side"), "option_type", "strike", "premium", "u_close"))
     opens = daily.select("ticker", "date", F.col("open").cast("double").alias("t_open"))
     bal = F.lit(float(balance))
     gated = signals.where(opt.tradable_signal(F.col("direction"), F.col("p"), bal))

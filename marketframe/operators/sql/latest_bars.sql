@@ -1,8 +1,8 @@
--- Per ticker, the newest 1000 five-minute bars with ts from 2024-12-27 20:00 to 2024-12-31 20:00 (both
--- inclusive), numbered 1, 2, ... from the oldest.
+-- Per ticker, the newest 1000 five-minute bars of the four days up to its latest one (both ends inclusive),
+-- numbered 1, 2, ... from the oldest.
 WITH w AS (
-  SELECT ticker, ts, open, high, low, close, volume FROM candles
-  WHERE timeframe = '5min' AND ts BETWEEN TIMESTAMP '2024-12-27 20:00:00' AND TIMESTAMP '2024-12-31 20:00:00'
+  SELECT ticker, ts, open, high, low, close, volume FROM candles WHERE timeframe = '5min'
+  QUALIFY ts >= max(ts) OVER (PARTITION BY ticker) - INTERVAL 4 DAY
 ), k AS (
   SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ts DESC) <= 1000
 )

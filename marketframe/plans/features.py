@@ -13,12 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.clock import wall_clock
+from marketframe.functions.clock import PREMARKET_SESSION, REGULAR_SESSION, in_session, wall_clock
 from marketframe.operators import indicators as ind
 from marketframe.operators.candles import attach_macro
-from marketframe.operators.labels import DOWN, UP, daily_bars, first_touch_labels
-from marketframe.operators.prep import carry_forward
-from marketframe.operators.sessions import premarket_summary, premarket_trend
+from marketframe.operators.labels import DOWN, UP, barrier_hits, daily_bars, move_status
+from marketframe.operators.sessions import last_bar, mean_change, premarket_trend, session_bars, with_average_changes
 
 TOUCH_FEATURES = ["premarket_pct_change", "last_pm_9ma_diff", "last_pm_20ma_diff",
                   "daily_9ma_diff", "daily_20ma_diff", "daily_ma9_slope", "daily_ma20_slope",
@@ -63,10 +62,29 @@ def _touch_daily(daily: DataFrame, w, point_in_time: bool = False) -> DataFrame:
     return daily
 
 
+def _touch_days(src: DataFrame, up, down) -> DataFrame:
+    """Pre-market summary and first-touch label of every day with a daily bar, from one pass over its 5-minute bars.
+
+    Pre-market bars come before all others of their day, so the averages of
+    their windows hold no others.
+    """
+    bars = session_bars(src, PREMARKET_SESSION[0], REGULAR_SESSION[1])
+    opens = daily_bars(src).select("ticker", "date", F.col("open").alias("day_open"))
+    premarket = F.when(in_session(F.col("ts"), *PREMARKET_SESSION), F.col("ts"))
+    regular = in_session(F.col("ts"), *REGULAR_SESSION)
+    touches = [F.min(F.when(regular, F.when(hit, F.col("ts")))) for hit in barrier_hits(up, down)]
+    return (with_average_changes(bars.join(opens, ["ticker", "date"]))
+            .groupBy("ticker", "date")
+            .agg(last_bar(premarket).alias("last"), F.count_if(regular).alias("session_bars"),
+                 *[t.alias(name) for t, name in zip(touches, ("up_ts", "down_ts"))])
+            .select("ticker", "date", "last.*", F.when(F.col("session_bars") > 0, move_status(F.col("up_ts"), F.col("down_ts")))
+                    .alias(TOUCH_LABEL))
+            .select("ticker", "date", F.col("open").alias("last_pm_open"), "pm_ma9", "pm_ma20", TOUCH_LABEL,
+                    mean_change(9).alias("pm_ma9_slope"), mean_change(20).alias("pm_ma20_slope")))
+
+
 def _touch_assemble(daily: DataFrame, src: DataFrame, up, down, keys=("ticker", "date")) -> DataFrame:
-    pm = premarket_summary(src).drop("bars")
-    labels = first_touch_labels(src, up, down).select("ticker", "date", TOUCH_LABEL)
-    df = (daily.join(pm, ["ticker", "date"], "left").join(labels, ["ticker", "date"], "left")
+    df = (daily.join(_touch_days(src, up, down), ["ticker", "date"], "left")
           .withColumns({"last_pm_9ma_diff": _pct_diff("pm_ma9", "last_pm_open"),
                         "last_pm_20ma_diff": _pct_diff("pm_ma20", "last_pm_open"),
                         "daily_9ma_diff": _pct_diff("ma9", "last_pm_open"),
@@ -171,30 +189,59 @@ def direction_features_at(requests: DataFrame, candles: DataFrame, lookback_days
     return requests.select("request_id", "ticker", "date").join(rows, ["ticker", "date"])
 
 
-def live_features(candles: DataFrame, as_of, prices: DataFrame | None = None, lookback_days: int = 60) -> DataFrame:
-    """Direction features of every ticker for ``as_of``, before that day has closed.
+def live_features(candles: DataFrame, as_of=None, prices: DataFrame | None = None) -> DataFrame:
+    """Direction features of days that may still be under way, each from what is stored up to that day.
+
+    By default every day on which a ticker has pre-market bars; with
+    ``as_of`` that day only. What a day lacks comes from the ticker's
+    previous daily bar: without a daily bar of its own (``carried``) the
+    indicators and all macro columns, otherwise only missing macro values;
+    an open that is missing or 0 becomes the previous close. On a ticker's
+    latest day a live price (``prices(ticker, price)``) is its open.
+    Pre-market columns are the day's own. Days whose rows are complete equal
+    :func:`direction_features`; those that still lack a feature have no row.
 
-    A ticker without a bar that day gets one that opens at its live price
-    (``prices(ticker, price)``) or its latest close. Indicators and macro
-    closes are those of the day before, as known at the open; pre-market
-    features are the latest known ones. Candles after ``as_of`` never matter.
-    Tickers with too short a history for an indicator have no row.
+    One window per ticker finds every day's previous bar, whatever the number
+    of days asked for.
     """
-    day = _as_date(as_of)
-    recent = candles.where((F.col("ts") >= wall_clock(day - dt.timedelta(days=lookback_days)))
-                           & (F.col("ts") < wall_clock(day + dt.timedelta(days=1))))
-    daily = carry_forward(attach_macro(daily_bars(recent), recent), day, prices)
-    daily = daily.withColumn("ts", F.col("date").cast("timestamp_ntz"))
-    w = ind.series_window()
-    df = (_direction_daily(daily, w, point_in_time=True)
-          .join(premarket_trend(recent).drop("bars"), ["ticker", "date"], "left"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    latest = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumns({
-        **{c: F.last(c, ignorenulls=True).over(before) for c in ("vix_close", "us10y_close")},
-        **{c: F.last(c, ignorenulls=True).over(latest) for c in ("pm_ma9", "pm_ma20", "pm_ma9_slope", "pm_ma20_slope")}})
-    return (df.where(F.col("date") == F.lit(day)).select("ticker", "date", *DIRECTION_FEATURES)
-            .dropna(subset=DIRECTION_FEATURES))
+    intraday = F.col("timeframe") != "daily"
+    if as_of is not None:
+        day = _as_date(as_of)
+        candles = candles.where((F.col("ts") < wall_clock(day + dt.timedelta(days=1)))
+                                & (~intraday | (F.col("ts") >= wall_clock(day))))
+    indicators = ["daily_ma9_slope", "daily_ma20_slope", "bb_position", "realized_volatility"]
+    daily = (_direction_daily(daily_bars(candles), ind.series_window())
+             .select("ticker", "date", F.struct("date", *[F.col(c).cast("double").alias(c) for c in ("open", "close")],
+                                                *indicators).alias("bar")))
+    days = daily.join(premarket_trend(candles), ["ticker", "date"], "full")
+    w = Window.partitionBy("ticker").orderBy("date")
+    before = F.last("bar", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("previous", before).where("bars IS NOT NULL AND previous IS NOT NULL")
+    if as_of is not None:
+        days = days.where(F.col("date") == F.lit(day))
+    carried, opened = F.col("bar").isNull(), F.when(F.col("bar.open") != 0, F.col("bar.open"))
+    if prices is not None:
+        live = prices.groupBy("ticker").agg(F.max(F.col("price").cast("double")).alias("price"))
+        days = days.withColumn("latest", F.max("date").over(Window.partitionBy("ticker"))).join(live, "ticker", "left")
+        opened = F.coalesce(F.when(F.col("date") == F.col("latest"), F.col("price")), opened)
+    previous_close = F.col("previous.close")
+    days = days.withColumns({
+        "carried": carried, "open": F.coalesce(opened, previous_close), "previous_date": F.col("previous.date"),
+        **{name: F.when(carried, F.col(f"previous.{name}")).otherwise(F.col(f"bar.{name}")) for name in indicators}})
+    days = days.withColumn("premarket_pct_change", F.try_divide(F.col("open") - previous_close, previous_close) * 100.0)
+    rows = attach_macro(days, candles).join(F.broadcast(_latest_macro(candles)), "previous_date", "left")
+    rows = rows.withColumns({
+        f"{series}_{price}": F.coalesce(F.when(~F.col("carried"), F.col(f"{series}_{price}")), F.col(f"{series}_latest"))
+        for series in ("vix", "us10y") for price in ("open", "close")})
+    return rows.select("ticker", "date", "carried", "open", *DIRECTION_FEATURES).dropna(subset=DIRECTION_FEATURES)
+
+
+def _latest_macro(candles: DataFrame) -> DataFrame:
+    """The last VIX and yield closes up to each date with a daily bar: one row per date, whatever the number of tickers."""
+    dates = daily_bars(candles).select("date").distinct()
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return attach_macro(dates, candles).select(F.col("date").alias("previous_date"), *[
+        F.last(f"{series}_close", ignorenulls=True).over(so_far).alias(f"{series}_latest") for series in ("vix", "us10y")])
 
 
 def features_map(names) -> F.Column:
@@ -205,8 +252,8 @@ def evaluation_inputs(candles: DataFrame, model_type: str, start=None, trained_t
                       up=UP, down=DOWN, underlying: str = "XSP") -> DataFrame:
     """A model's evaluation rows: features, label and the option underlying's open and close.
 
-    The touch set carries same-day macro context; the direction set is
-    built from two months of warm-up before ``start``.  Only complete rows
+    Both carry the day's VIX and yield opens and closes; the direction set
+    is built from two months of warm-up before ``start``.  Only complete rows
     dated after ``trained_through`` and on or after ``start`` are kept.
     """
     if model_type not in MODEL_TYPES:
@@ -214,11 +261,9 @@ def evaluation_inputs(candles: DataFrame, model_type: str, start=None, trained_t
     names, label = MODEL_TYPES[model_type]
     if model_type == "touch":
         base = attach_macro(touch_features(candles, start, up, down), candles)
-        extra = ["vix_open", "vix_close", "us10y_open", "us10y_close"]
     else:
         warm = None if start is None else _as_date(start) - _two_months(_as_date(start))
         base = direction_features(candles, warm)
-        extra = []
     if start is not None:
         base = base.where(F.col("date") >= F.lit(_as_date(start)))
     if trained_through is not None:
@@ -227,11 +272,10 @@ def evaluation_inputs(candles: DataFrame, model_type: str, start=None, trained_t
              .select("date", F.col("open").cast("double").alias("option_open_price"),
                      F.col("close").cast("double").alias("option_close_price")))
     df = base.join(F.broadcast(under), "date", "inner")
-    needed = names + [label] + extra + ["option_open_price", "option_close_price"]
-    return (df.dropna(subset=needed)
+    context = ["vix_open", "vix_close", "us10y_open", "us10y_close", "option_open_price", "option_close_price"]
+    return (df.dropna(subset=[*names, label, *context])
             .select("ticker", "date", features_map(names).alias("features"),
-                    F.col(label).cast("int").alias("label"),
-                    "option_open_price", "option_close_price"))
+                    F.col(label).cast("int").alias("label"), *context))
 
 
 def model_data_export(candles: DataFrame, tickers=None, start=None, end=None,

@@ -176,11 +176,8 @@ def direction_features(spark: SparkSession, root: str, start=None) -> DataFrame:
 
 
 def live_features(spark: SparkSession, root: str, as_of=None, prices: DataFrame | None = None) -> DataFrame:
-    """A row per ticker that the direction model can score on ``as_of`` (the newest stored day) before its close."""
-    bars = candles(spark, root)
-    if as_of is None:
-        as_of = labels.daily_bars(bars).agg(F.max("date")).first()[0]
-    return features.live_features(bars, as_of or dt.date.today(), prices)
+    """Rows that the direction model can score before their day has closed: all days, or those of ``as_of``."""
+    return features.live_features(candles(spark, root), as_of, prices)
 
 
 def evaluation_inputs(spark: SparkSession, root: str, model_type: str = "touch", start=None,

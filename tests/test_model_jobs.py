@@ -77,23 +77,74 @@ def test_other_tickers_close_as_label(spark, data_root):
             assert r.open_close_pct == pytest.approx(float(closed.close - opened.open) / float(opened.open) * 100)
 
 
-def test_live_features_know_only_the_past(spark, data_root):
+def by_key(df):
+    return {(r.ticker, r.date): r for r in df.collect()}
+
+
+def same_features(a, b):
+    return all(a[name] == pytest.approx(b[name], abs=1e-9) for name in features.DIRECTION_FEATURES)
+
+
+def test_complete_live_rows_equal_the_stored_features(spark, data_root):
+    candles = read_table(spark, data_root, "candles")
+    stored, live = by_key(features.direction_features(candles)), by_key(market.live_features(spark, data_root))
+    opens = {k: float(r.open) for k, r in by_key(labels.daily_bars(candles)).items()}
+    assert stored and set(stored) <= set(live)
+    for key, row in live.items():
+        assert row.carried == (key not in opens)
+        if key in stored and opens[key]:
+            assert row.open == opens[key] and same_features(row, stored[key])
+
+
+def test_live_rows_of_missing_days_equal_a_loop_over_days(spark, data_root):
+    candles = read_table(spark, data_root, "candles")
+    days = sorted({d for _, d in by_key(features.direction_features(candles))})
+    gone = [str(d) for d in days[5::7]]
+    left = candles.where(~((F.col("timeframe") == "daily") & F.to_date("ts").cast("string").isin(gone)))
+    bars, premarket = by_key(labels.daily_bars(left)), by_key(features.premarket_trend(left))
+    panel = by_key(features._direction_daily(labels.daily_bars(left), features.ind.series_window()))
+    live, expected = by_key(features.live_features(left)), {}
+    for (ticker, day), trend in premarket.items():
+        past = [d for t, d in bars if t == ticker and d < day]
+        if (ticker, day) in bars or not past:
+            continue
+        previous = panel[ticker, max(past)]
+        macro = {name: max(((d, float(r.close)) for (t, d), r in bars.items() if t == series and d <= max(past)), default=(0, None))[1]
+                 for name, series in (("vix", "VIX"), ("us10y", "US10Y"))}
+        row = {"premarket_pct_change": 0.0, **{n: trend[n] for n in ("pm_ma9", "pm_ma20", "pm_ma9_slope", "pm_ma20_slope")},
+               **{n: previous[n] for n in ("daily_ma9_slope", "daily_ma20_slope", "bb_position", "realized_volatility")},
+               **{f"{n}_{price}": macro[n] for n in macro for price in ("open", "close")}}
+        if None not in row.values():
+            expected[ticker, day] = row
+    carried = {key: row for key, row in live.items() if row.carried}
+    assert expected and set(carried) == set(expected)
+    assert all(same_features(row, expected[key]) and row.open == float(bars[key[0], max(d for t, d in bars if t == key[0] and d < key[1])].close)
+               for key, row in carried.items())
+
+
+def test_live_rows_know_only_the_past(spark, data_root):
     candles = read_table(spark, data_root, "candles")
-    days = [r.date for r in features.direction_features(candles).select("date").distinct().orderBy("date").collect()]
-    day = days[-5]
-    start = dt.datetime.combine(day, dt.time())
-    before = candles.where(F.col("ts") < F.lit(start.isoformat()).cast("timestamp_ntz"))
-    missing = {r.ticker: r for r in features.live_features(before, day).collect()}
-    assert missing and all(r.date == day for r in missing.values())
-    assert all(r.premarket_pct_change == pytest.approx(0) for r in missing.values())
-    stored = {r.ticker: r for r in features.live_features(candles, day).collect()}
-    later_gone = candles.where(F.col("ts") < F.lit((start + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
-    assert stored == {r.ticker: r for r in features.live_features(later_gone, day).collect()}
-    for ticker, row in missing.items():
-        # Yesterday's indicators, whether or not today's bar has arrived.
-        assert row.bb_position == pytest.approx(stored[ticker].bb_position)
-        assert row.vix_close == stored[ticker].vix_close
-    ticker = next(iter(missing))
+    live = by_key(features.live_features(candles))
+    day = sorted({d for _, d in live})[-4]
+    past = candles.where(F.col("ts") < F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+    on_day = {key: row for key, row in live.items() if key[1] == day}
+    assert by_key(features.live_features(candles, day)) == on_day
+    assert by_key(features.live_features(past, day)) == on_day
+    ticker = min(on_day)[0]
     price = spark.createDataFrame([(ticker, 1e5)], "ticker string, price double")
-    assert {r.ticker: r for r in features.live_features(before, day, price).collect()}[ticker].premarket_pct_change > 0
-    assert market.live_features(spark, data_root).count() > 0
+    priced = by_key(features.live_features(past, prices=price))
+    changed = {key for key, row in priced.items() if row.open == 1e5}
+    assert changed == {(ticker, day)} and priced[ticker, day].premarket_pct_change > 0
+
+
+def test_evaluation_rows_carry_the_days_macro_values(spark, data_root):
+    candles = read_table(spark, data_root, "candles")
+    bars = by_key(labels.daily_bars(candles))
+    for kind, names in (("touch", features.TOUCH_FEATURES), ("direction", features.DIRECTION_FEATURES)):
+        rows = market.evaluation_inputs(spark, data_root, kind).collect()
+        assert rows and all(set(r.features) == set(names) for r in rows)
+        for r in rows:
+            for column, ticker, price in (("vix_open", "VIX", "open"), ("vix_close", "VIX", "close"), ("us10y_open", "US10Y", "open"),
+                                          ("us10y_close", "US10Y", "close"), ("option_open_price", "XSP", "open"),
+                                          ("option_close_price", "XSP", "close")):
+                assert r[column] == float(bars[ticker, r.date][price])

@@ -1,8 +1,10 @@
 """Decoding, metrics, payoffs, equity curves and ledgers on small hand-built tables."""
 
 import datetime as dt
+from decimal import Decimal
 
 from marketframe.operators import signals as sig
+from marketframe.sources.schemas import CANDLES
 
 
 def test_decode_examples(spark):
@@ -112,3 +114,14 @@ def test_option_trades_match_one_chain_per_signal(spark):
         assert abs(r.performance_pct - (exit_value / pick.premium - 1.0) * 100.0) < 1e-9
         assert r.result == ("WIN" if r.pnl_dollar > 0 else "LOSS")
         assert r.actual == ("UP" if s_close > opens[(ticker, date)] else "DOWN")
+
+
+def test_no_trade_without_a_premium(spark):
+    # Made-up days: the underlying has no usable open on the second one, so its contracts are worth nothing.
+    days = [dt.datetime(2024, 6, 3), dt.datetime(2024, 6, 4)]
+    bars = [(t, "daily", d, Decimal(o), Decimal(o), Decimal(o), Decimal("101"), 1) for i, d in enumerate(days)
+            for t, o in (("XSP", ("100", "0")[i]), ("AAA", "50"), ("VIX", "15"), ("US10Y", "4"))]
+    signals = spark.createDataFrame([("AAA", d.date(), "UP", 0.9, 2) for d in days],
+                                    "ticker string, date date, direction string, p double, signal_class int")
+    ledger = sig.option_ledger(signals, spark.createDataFrame(bars, CANDLES), balance=10_000).collect()
+    assert [r.date for r in ledger] == [days[0].date()] and ledger[0].premium > 0
