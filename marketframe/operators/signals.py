@@ -223,6 +223,22 @@ def option_ledger(signals: DataFrame, candles: DataFrame, balance: float = 1000.
     return with_account_balance(trades, balance).select(*LEDGER_COLUMNS)
 
 
+def ledger_edges(ledger: DataFrame, n: int = 10) -> DataFrame:
+    """Each ticker's first and last ``n`` trades, numbered from the earliest within either edge.
+
+    A ticker with fewer trades shows all of them in both. One window numbers
+    a ticker's trades; both edges follow from a trade's number and their count.
+    """
+    of_ticker = Window.partitionBy("ticker")
+    number, count = F.row_number().over(of_ticker.orderBy("date")), F.count("*").over(of_ticker)
+    numbered = ledger.withColumns({"_number": number, "_skipped": F.greatest(count - n, F.lit(0))})
+    edges = F.array(F.struct(F.lit("first").alias("edge"), F.col("_number").alias("position")),
+                    F.struct(F.lit("last").alias("edge"), (F.col("_number") - F.col("_skipped")).cast("int").alias("position")))
+    return (numbered.withColumn("_edge", F.explode(F.filter(edges, lambda e: e["position"].between(1, n))))
+            .select("ticker", "_edge.edge", "_edge.position", "date", "prediction", "option_type", "strike", "premium",
+                    "performance_pct", "pnl_dollar", "balance_after", "result"))
+
+
 def performance_summary(trades: DataFrame, signals: DataFrame, initial: float = 1000.0) -> DataFrame:
     """Per ticker with any signal: trades, wins, losses, win rate, final balance and total return.
 

@@ -7,6 +7,7 @@ bundle below the shared folder; a caller with an existing bundle passes
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from marketframe.operators import options as opt
 from marketframe.operators import signals as sig
 from marketframe.operators import splits
-from marketframe.operators.candles import daily_with_macro
+from marketframe.operators.candles import daily_with_macro, price_as_of
 from marketframe.operators.labels import daily_bars
 from marketframe.plans import features as feat
-from marketframe.plans import models
+from marketframe.plans import ingest, models
 from marketframe.session import run_dir
 from marketframe.sources import sinks
 from marketframe.sources.tables import read_table
@@ -176,6 +177,39 @@ def predict_direction_trade(spark: SparkSession, root: str, bundle_path: str | N
                     "alt_premium"))
 
 
+def morning_trades(spark: SparkSession, root: str, as_of=dt.date(2024, 12, 31), bundle_path: str | None = None,
+                   out_dir: str | None = None, cap: float = opt.DEFAULT_CAP) -> DataFrame:
+    """The daily run: load what has landed, build each ticker's row for ``as_of``, score it and pick an option.
+
+    The loads write new versions of the candle table in ``out_dir``; the later
+    steps read that table. Tickers without a complete row for the day are left
+    out. The option is the best contract on the predicted side under ``cap``,
+    NULL where none is eligible. Bars after ``as_of`` change no row.
+    """
+    folder = out_dir or run_dir(spark, "morning-trades")
+    for load in (ingest.load_vendor_bars, ingest.load_vix_history, ingest.load_rate_history):
+        load(spark, root, out_dir=folder)
+    candles = ingest.stored_candles(spark, root, folder).read()
+    model, meta = _bundle(spark, root, "direction", bundle_path)
+    rows = feat.live_features(candles, as_of)
+    models.check_features(rows, meta["features"])
+    scored = models.score_probabilities(model, rows, "direction").select("ticker", "date", F.col("open").alias("spot"),
+                                                                         F.col("p_up").alias("p"))
+    series = {"VIX": "vix", "US10Y": "us10y"}
+    asked = spark.createDataFrame([(i, t, as_of) for i, t in enumerate(series)], "request_id long, ticker string, date date")
+    levels = price_as_of(asked, candles).join(asked, "request_id").agg(*[
+        F.max(F.when(F.col("ticker") == t, F.col("price").cast("double"))).alias(name) for t, name in series.items()])
+    # The one row of levels is the same for all tickers.
+    market = scored.join(F.broadcast(levels.withColumn("date", F.lit(as_of))), "date", "left")
+    picks = (opt.best_contract(opt.option_chain(market, keys=("ticker",)), keys=("ticker",), cap=F.lit(float(cap)))
+             .select("ticker", F.col("option_type").alias("side"), "option_type", "strike", "premium"))
+    prediction = F.when(F.col("p") > 0.5, "UP").otherwise("DOWN")
+    return (market.withColumns({"prediction": prediction, "side": F.when(F.col("p") > 0.5, "call").otherwise("put")})
+            .join(picks, ["ticker", "side"], "left")
+            .select("ticker", "date", "spot", "vix", "us10y", "p", "prediction",
+                    opt.strong_signal(F.col("prediction"), F.col("p")).alias("strong"), "option_type", "strike", "premium"))
+
+
 # Evaluation ----------------------------------------------------------------------------------
 
 def _scored_evaluation(spark, root, model, meta):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import labels
-from marketframe.plans import features, market, modeling
+from marketframe.plans import features, ingest, market, modeling
 from marketframe.sources.tables import read_table
 
 
@@ -148,3 +148,27 @@ def test_evaluation_rows_carry_the_days_macro_values(spark, data_root):
                                           ("us10y_close", "US10Y", "close"), ("option_open_price", "XSP", "open"),
                                           ("option_close_price", "XSP", "close")):
                 assert r[column] == float(bars[ticker, r.date][price])
+
+
+@pytest.fixture(scope="module")
+def direction_bundle(spark, data_root):
+    path = os.path.join(tempfile.mkdtemp(prefix="bundle-"), "direction")
+    tested = modeling.train_direction_model(spark, data_root, path).collect()
+    assert tested and all(0 <= r.p <= 1 and r.predicted == (r.p > 0.5) for r in tested)
+    return path
+
+
+def test_morning_run_reads_what_it_loaded(spark, data_root, direction_bundle, tmp_path):
+    day = dt.date(2024, 12, 30)
+    trades = {r.ticker: r for r in modeling.morning_trades(spark, data_root, day, direction_bundle, str(tmp_path)).collect()}
+    candles = ingest.stored_candles(spark, data_root, str(tmp_path)).read()
+    rows = {r.ticker: r for r in features.live_features(candles, day).collect()}
+    assert trades and set(trades) == set(rows)
+    vix = {r.date: r for r in labels.daily_bars(candles).where("ticker = 'VIX'").collect()}
+    for ticker, r in trades.items():
+        assert (r.date, r.spot, r.prediction) == (day, rows[ticker].open, "UP" if r.p > 0.5 else "DOWN")
+        assert r.vix == float(vix[day].open) and r.strong == (r.p > 0.55 or r.p < 0.45)
+        assert r.option_type in ((None, "call") if r.p > 0.5 else (None, "put"))
+        assert r.premium is None or 3 <= r.premium <= 10
+    again = modeling.morning_trades(spark, data_root, day, direction_bundle, str(tmp_path)).collect()
+    assert {r.ticker: r for r in again} == trades

@@ -87,3 +87,14 @@ def test_parameterized_query(spark, data_root):
     df = query(spark, data_root, "SELECT count(*) AS n FROM candles WHERE ticker = :t AND timeframe = :tf",
                {"t": "XSP", "tf": "daily"})
     assert df.first().n > 0
+
+
+def test_query_keeps_views_and_binds_values(spark, data_root):
+    spark.range(3).createOrReplaceTempView("candles")
+    text = "SELECT count(*) AS n FROM candles WHERE ticker = :t"
+    assert query(spark, data_root, text, {"t": "' OR 1 = 1 --"}).first().n == 0
+    assert query(spark, data_root, text, {"t": "XSP"}).first().n > 0
+    with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
+        query(spark, data_root, text)
+    assert spark.table("candles").columns == ["id"] and not spark.catalog.tableExists("symbols")
+    spark.catalog.dropTempView("candles")

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from marketframe.operators import signals as sig
 from marketframe.sources.schemas import CANDLES
 
@@ -125,3 +127,12 @@ def test_no_trade_without_a_premium(spark):
                                     "ticker string, date date, direction string, p double, signal_class int")
     ledger = sig.option_ledger(signals, spark.createDataFrame(bars, CANDLES), balance=10_000).collect()
     assert [r.date for r in ledger] == [days[0].date()] and ledger[0].premium > 0
+
+
+def test_ledger_edges_number_both_ends(spark):
+    rows = [(t, dt.date(2024, 1, d + 1), float(d)) for t, n in (("A", 5), ("B", 2)) for d in range(n)]
+    names = ["prediction", "option_type", "strike", "premium", "performance_pct", "pnl_dollar", "result"]
+    ledger = spark.createDataFrame(rows, "ticker string, date date, balance_after double").select("*", *[F.lit(1).alias(n) for n in names])
+    got = sorted((r.ticker, r.edge, r.position, r.balance_after) for r in sig.ledger_edges(ledger, 3).collect())
+    assert got == [("A", "first", 1, 0), ("A", "first", 2, 1), ("A", "first", 3, 2), ("A", "last", 1, 2), ("A", "last", 2, 3),
+                   ("A", "last", 3, 4), ("B", "first", 1, 0), ("B", "first", 2, 1), ("B", "last", 1, 0), ("B", "last", 2, 1)]
