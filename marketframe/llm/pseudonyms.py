@@ -9,16 +9,21 @@ values different ones, and nothing needs a lookup table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 10
 KEY_SETTING = "spark.marketframe.pseudonymKey"
 
 # Java patterns; a match must not be part of a longer word or number.
-CARD = r"\d(?:[ -]?\d){12,18}(?![\w-])"
-# The longest reading at every place a card can start, also inside another one.
-CARD_STARTS = rf"(?=\d)(?<![\w./+-])(?=({CARD}))"
+# Cards begin with an issuer's number and are printed unbroken or in groups of 4-4-4-4 or 4-6-5 digits.
+ISSUER = r"(?:[456]\d{3}|3[04-9]\d\d|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720))"
+CARD = rf"{ISSUER}(?:\d{{9,15}}|(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}}| \d{{6}} \d{{5}}|-\d{{6}}-\d{{5}})"
+# Groups amid others of four digits are a row of numbers and no card.
+CARD_STARTS = (rf"(?=[2-6]\d{{3}})(?<![\w./+-])(?<!\d{{4}}[ -]\d{{4}}[ -])"
+               rf"(?=({CARD})(?!\w|-(?!\d)|[ -]\d{{4}}[ -]\d{{4}}(?!\d)))")
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
@@ -37,9 +42,10 @@ CYCLE_YEARS, CYCLE_DAYS = 28, (21, 487)
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; ``n_replaced`` counts the changed places.
 
-    Card numbers must pass the Luhn check and still do afterwards, with
-    spaces and dashes where they were; numbers beside them, such as an expiry
-    date or a count, are not taken for a part of them. Dates must exist and lie in
+    Card numbers must have a card's layout and pass the Luhn check, and still
+    do afterwards, with spaces and dashes where they were; numbers beside
+    them, such as an expiry date or a count, are not taken for a part of them,
+    and rows of years or other short numbers are no cards. Dates must exist and lie in
     1901-2096; they move within their 28-year calendar cycle. Numbers that
     fail their check stay as they are. Only network addresses may change
     their number of digits. Null and empty texts are returned unchanged, with
@@ -47,7 +53,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     and repeated rows pass through.
     """
     source = F.col("row.text").cast("string")
-    pattern = F.concat(F.lit(BEFORE_CARDS), _card_choices(source), F.lit(AFTER_CARDS),
+    pattern = F.concat(F.lit(BEFORE_CARDS), F.coalesce(_card_choices(source), F.lit("")), F.lit(AFTER_CARDS),
                        F.when(source.contains("@"), f"|{EMAIL}").otherwise(""))
     values = F.transform("found", lambda value: F.struct(value.alias("old"), _pseudonym(value, key).alias("new")))
     parts = F.when(F.size("found") > 0, F.zip_with(F.split(source, F.col("pattern"), -1), values, lambda text, value: F.struct(
@@ -64,21 +70,12 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _card_choices(text: Column) -> Column:
-    """Alternatives of a pattern for the card numbers in ``text`` that pass the Luhn check, longest first.
+    """Alternatives of a pattern for the card numbers in ``text`` that pass the Luhn check.
 
     A number that fails is left out, so it can't hide a card or phone number inside it.
     """
-    def readings(longest: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(13), F.length(longest)),
-                        lambda end: F.substring(longest, end, F.lit(2)).rlike("^[0-9](?:[ -]|$)"))
-        return F.filter(F.transform(ends, lambda end: F.substring(longest, F.lit(1), end)), lambda reading: (
-            F.length(_digits(reading)) >= 13) & _luhn(_digits(reading)))
-
-    starts = F.regexp_extract_all(text, F.lit(CARD_STARTS), F.lit(1))
-    cards = F.array_sort(F.array_distinct(F.flatten(F.transform(starts, readings))),
-                         lambda a, b: F.length(b) - F.length(a))
-    return F.when(F.size(starts) > 0, F.array_join(
-        F.transform(cards, lambda card: F.concat(F.lit("|"), card, F.lit(r"(?!\w|-(?!\d))"))), "")).otherwise("")
+    cards = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(CARD_STARTS), F.lit(1))), lambda card: _luhn(_digits(card)))
+    return F.array_join(F.transform(cards, lambda card: F.concat(F.lit("|"), card, F.lit(r"(?!\w|-(?!\d))"))), "")
 
 
 def _digits(value: Column) -> Column:
@@ -200,7 +197,14 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(permuted(body, key, "email"), ending)
 
 
-def pseudonymise_documents(spark, root: str) -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret set for this session. Without one anybody can undo the pseudonyms, which is worth a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: the pseudonyms are made with a key that is no secret", stacklevel=2)
+    return key or "set your own key"
+
+
+def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents table without its personal data; the key comes from the session's settings."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    return pseudonymised(docs, spark.conf.get(KEY_SETTING, "set your own key"))
+    return pseudonymised(spark.read.parquet(f"{root}/documents.parquet"), pseudonym_key(spark))
