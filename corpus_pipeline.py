@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.byte_pairs import RANKS_FILE, decoded, encoded
 from marketframe.llm.mixing import mixed
 from marketframe.llm.near_duplicates import deduplicated
-from marketframe.llm.pseudonyms import KEY_SETTING, pseudonymised
+from marketframe.llm.pseudonyms import pseudonym_key, pseudonymised
 from marketframe.llm.toxicity import fit_toxicity, without_toxic
 from marketframe.session import run_dir
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    return (pseudonymised(docs, spark.conf.get(KEY_SETTING, "set your own key"))
+    return (pseudonymised(docs, pseudonym_key(spark))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
