@@ -236,11 +236,19 @@ def region_pairs(tree: np.ndarray, branch: np.ndarray, sample: np.ndarray, compo
 def deduplicated(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all do.
+    Texts decide, not ids: where rows repeat an id with different texts, each
+    stays or goes with its own group. Of equal rows one stays; rows without
+    an id all do.
     """
-    kept = near_duplicates(spark, docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")))
+    own = F.xxhash64("doc_id", F.col("text").cast("string"))
+    named = docs.where("doc_id IS NOT NULL")
+    groups = (near_duplicates(spark, named.select(own.alias("doc_id"), "text")).distinct()
+              .select(F.col("doc_id").alias("own"), "component_id"))
+    first = (named.select(own.alias("own"), "doc_id").join(groups, "own")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "own")).alias("first")))
+    rows = named.select(own.alias("own"), F.struct("*").alias("row"))
+    return (rows.join(first.select("first.own"), "own", "left_semi").dropDuplicates(["own"])
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]).unionByName(docs.where("doc_id IS NULL")))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
