@@ -24,7 +24,7 @@ from marketframe.session import run_dir
 DICTIONARY_MAGIC, SKIPPABLE_MAGICS = 0x184D2A5D, range(0x184D2A50, 0x184D2A60)
 LINE_FEED_FRAME = struct.pack("<II", 0x184D2A50, 1)
 MIN_REVISIT_BYTES = 100
-# The dictionary is fitted on the start of this many pages, chosen by a hash of their ids.
+# The dictionary is fitted on the start of about this many pages, drawn at random.
 DICTIONARY_PAGES, DICTIONARY_PAGE_BYTES, DICTIONARY_BYTES = 400, 16_384, 65_536
 ROWS_AT_ONCE = 256
 
@@ -46,8 +46,10 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str) -> None:
     (rows.where(f"bytes >= {MIN_REVISIT_BYTES}").groupBy("digest")
      .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(copied))
     first = spark.read.parquet(copied)
-    sample = [bytes(r[0]) for r in rows.where("bytes > 0").orderBy(F.xxhash64("page_id"), "page_id")
-              .select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES)).limit(DICTIONARY_PAGES).collect()]
+    # About as many pages at any size of the table, so what reaches the Spark driver doesn't grow.
+    share = DICTIONARY_PAGES / max(pages.count(), 1)
+    sample = [bytes(r[0]) for r in rows.where((F.rand(3) < share) & (F.col("bytes") > 0))
+              .select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES)).collect()]
     dictionary = _dictionary(sample)
     revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("page_id"))
     (rows.join(first, "digest", "left")
