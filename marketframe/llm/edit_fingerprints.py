@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.components import component_labels
+
 SAMPLES = 128
 # Every stretch of so many characters has a walk of its own, so that long texts are read in parallel.
 STRETCH = 2048
@@ -91,10 +93,11 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     ``columns`` maps text columns to the names of their fingerprints. Null
     and empty texts have the fingerprint of zeros. Whole texts are read;
-    the text columns themselves are not returned.
+    the text columns themselves are not returned, nor are columns that already
+    had a fingerprint's name.
     """
     docs = docs.select("*")
-    kept = [f for f in docs.schema.fields if f.name not in columns]
+    kept = [f for f in docs.schema.fields if f.name not in columns and f.name not in columns.values()]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
                         *(f"`{name}` string" for name in columns.values())])
 
@@ -122,18 +125,33 @@ def likeness(a: str, b: str) -> Column:
     return F.size(same) / F.lit(float(SAMPLES))
 
 
-def similar_pairs(fingerprinted: DataFrame, minimum: float = 0.8, band: int = 4) -> DataFrame:
+def similar_pairs(fingerprinted: DataFrame, minimum: float = 0.8, band: int = 8) -> DataFrame:
     """Pairs of documents whose ``fingerprint`` agrees in a band of samples and by ``minimum`` in all.
 
     Takes ``doc_id, fingerprint``; returns ``doc_id, other_id, likeness``
-    between the smallest ids of equal fingerprints, neighbours of a band
-    only, so that a band shared by many documents costs one pair for each.
+    between the smallest ids of equal fingerprints, the smaller id first.
+    Documents of a band are compared with four of them, the smallest and
+    largest by id and by a hash that differs from band to band: up to four
+    documents all meet each other, and a band that many share costs four
+    pairs for each, which tie them together.
     """
     one = fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
-    bands = one.select("doc_id", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // band - 1))).alias("band"))
-    bands = bands.withColumn("part", F.substring("fingerprint", F.col("band") * (2 * band) + 1, F.lit(2 * band)))
-    firsts = bands.groupBy("band", "part").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n"))
-    pairs = (bands.join(firsts.where("n > 1"), ["band", "part"]).where("doc_id <> first.doc_id")
-             .select(F.col("first.doc_id").alias("doc_id"), F.col("doc_id").alias("other_id"),
-                     F.col("first.fingerprint").alias("a"), F.col("fingerprint").alias("b")).distinct())
-    return pairs.select("doc_id", "other_id", likeness("a", "b").alias("likeness")).where(F.col("likeness") >= minimum)
+    part = F.substring("fingerprint", F.col("band") * (2 * band) + 1, F.lit(2 * band))
+    bands = (one.select("doc_id", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // band - 1))).alias("band"))
+             .select("doc_id", F.xxhash64("band", part).alias("key")))
+    drawn = F.xxhash64("doc_id", "key")
+    hubs = (bands.groupBy("key").agg(F.count("*").alias("n"), F.array(
+        F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", drawn), F.max_by("doc_id", drawn)).alias("hubs")).where("n > 1"))
+    pairs = (bands.join(hubs, "key").select("doc_id", F.explode(F.array_distinct("hubs")).alias("hub")).where("doc_id <> hub")
+             .select(F.least("doc_id", "hub").alias("doc_id"), F.greatest("doc_id", "hub").alias("other_id")).distinct())
+    return (pairs.join(one.withColumnRenamed("fingerprint", "a"), "doc_id")
+            .join(one.select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("b")), "other_id")
+            .select("doc_id", "other_id", likeness("a", "b").alias("likeness")).where(F.col("likeness") >= minimum))
+
+
+def similar_groups(spark: SparkSession, fingerprinted: DataFrame, minimum: float = 0.8) -> DataFrame:
+    """``doc_id, group_id`` of every row of ``fingerprinted(doc_id, fingerprint)``: the smallest id it is tied to by alike ones."""
+    labels = component_labels(spark, similar_pairs(fingerprinted, minimum).select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
+    first = fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    return (fingerprinted.join(first.join(labels, "id", "left"), "fingerprint")
+            .select("doc_id", F.coalesce("component", "id").alias("group_id")))
