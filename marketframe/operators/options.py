@@ -23,6 +23,7 @@ MAX_BREAKEVEN_RATIO = 0.15
 OFFSET = 6
 DEFAULT_RISK = 0.25
 CONTRACT_SIZE = 100
+SMALL_ACCOUNT = 5000
 
 
 def atm_contracts(market: DataFrame, keys=("request_id",), years: float = ONE_DAY) -> DataFrame:
@@ -185,7 +186,7 @@ def strong_signal(direction: Column, p: Column) -> Column:
 def tradable_signal(direction: Column, p: Column, balance: Column) -> Column:
     """Small accounts (under 5,000) trade only at p >= 0.55 up or p <= 0.45 down."""
     small_ok = ((direction == "UP") & (p >= 0.55)) | ((direction == "DOWN") & (p <= 0.45))
-    return F.when(balance < 5000, small_ok).otherwise(F.lit(True))
+    return F.when(balance < SMALL_ACCOUNT, small_ok).otherwise(F.lit(True))
 
 
 def gate_signals(signals: DataFrame, keys=("ticker", "date"), balances=(1000.0, 10000.0)) -> DataFrame:

@@ -158,6 +158,23 @@ LEDGER_COLUMNS = ["ticker", "date", "prediction", "p", "actual", "option_type",
                   "position_size", "exit_value", "performance_pct", "pnl_dollar", "balance_after", "result"]
 
 
+def underlying_chain(candles: DataFrame, underlying: str = "XSP") -> DataFrame:
+    """The underlying's option chain of every day, priced at its open with that day's VIX and yield opens, and its close."""
+    under = (daily_bars(candles).where(F.col("ticker") == underlying)
+             .select("date", F.col("open").cast("double").alias("u_open"),
+                     F.col("close").cast("double").alias("u_close")))
+    context = under.join(macro_by_date(candles), "date", "left")
+    return opt.option_chain(context, keys=("date",), spot="u_open", vix="vix_open", rate="us10y_open", carry=("u_close",))
+
+
+def underlying_picks(candles: DataFrame, max_premium: float = opt.DEFAULT_CAP, underlying: str = "XSP",
+                     offset: float = opt.OFFSET) -> DataFrame:
+    """The contract to buy per date and ``side`` (call or put), where one has a positive premium."""
+    return (opt.offset_contract(underlying_chain(candles, underlying), keys=("date", "u_close"), offset=offset,
+                                cap=F.lit(float(max_premium)))
+            .where("premium > 0").select("date", F.col("option_type").alias("side"), "option_type", "strike", "premium", "u_close"))
+
+
 def option_trades(signals: DataFrame, candles: DataFrame, balance: float = 1000.0,
                   max_premium: float = opt.DEFAULT_CAP, underlying: str = "XSP",
                   offset: float = opt.OFFSET) -> DataFrame:
@@ -170,16 +187,8 @@ def option_trades(signals: DataFrame, candles: DataFrame, balance: float = 1000.
     date (two rows per date, broadcast) and joined to the signals; signal
     rows repeated in the input count once per ticker and date.
     """
-    daily = daily_bars(candles)
-    under = (daily.where(F.col("ticker") == underlying)
-             .select("date", F.col("open").cast("double").alias("u_open"),
-                     F.col("close").cast("double").alias("u_close")))
-    context = under.join(macro_by_date(candles), "date", "left")
-    chain = opt.option_chain(context, keys=("date",), spot="u_open", vix="vix_open", rate="us10y_open",
-                             carry=("u_close",))
-    picks = (opt.offset_contract(chain, keys=("date", "u_close"), offset=offset, cap=F.lit(float(max_premium)))
-             .where("premium > 0").select("date", F.col("option_type").alias("side"), "option_type", "strike", "premium", "u_close"))
-    opens = daily.select("ticker", "date", F.col("open").cast("double").alias("t_open"))
+    picks = underlying_picks(candles, max_premium, underlying, offset)
+    opens = daily_bars(candles).select("ticker", "date", F.col("open").cast("double").alias("t_open"))
     bal = F.lit(float(balance))
     gated = signals.where(opt.tradable_signal(F.col("direction"), F.col("p"), bal))
     market = (gated.join(opens, ["ticker", "date"], "left").distinct()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.operators import accounts
 from marketframe.operators import options as opt
 from marketframe.operators.labels import daily_bars
 from marketframe.operators.candles import attach_macro
+from marketframe.sources import sinks
 from marketframe.sources.tables import read_table
 
 
@@ -70,3 +74,13 @@ def daily_option_chains(spark: SparkSession, root: str, exclude=("VIX", "US10Y")
     market = attach_macro(daily, candles).where(F.col("spot") != 0)
     chain = opt.option_chain(market, keys=("ticker", "date"), vix="vix_open", rate="us10y_open")
     return chain.select("ticker", "date", "option_type", "strike", "price", "premium")
+
+
+def simulate_account(signals: DataFrame, candles: DataFrame, out_dir: str, initial=(1000.0, 10000.0),
+                     underlying: str = "XSP") -> DataFrame:
+    """Trade ``signals(ticker, date, direction, p)`` in compounding accounts; replaces the stored ledger and summary."""
+    trades, path = accounts.account_trades(signals, candles, initial, underlying), os.path.join(out_dir, "simulation_ledger")
+    sinks.write_table(trades, path)
+    ledger = signals.sparkSession.read.schema(trades.schema).parquet(path)
+    sinks.write_table(accounts.account_summary(ledger, signals, initial), os.path.join(out_dir, "simulation_summary"))
+    return ledger
