@@ -32,6 +32,14 @@ def is_train(split_date) -> Column:
     return F.col("date") < F.lit(split_date)
 
 
+def date_folds(df: DataFrame, folds: int) -> DataFrame:
+    """``date, fold`` with the distinct dates of ``df`` dealt in order to folds 0 to ``folds`` of about equal size."""
+    dates = df.select("date").distinct()
+    # One row a date, so one task numbers them.
+    number, count = F.row_number().over(Window.orderBy("date")) - 1, F.count("*").over(Window.partitionBy())
+    return dates.select("date", F.floor(number * (folds + 1) / count).cast("int").alias("fold"))
+
+
 def holdout_score(seed: int = 42, keys=("ticker", "date")) -> Column:
     """A uniform number in [0, 1) fixed by the row's key and the seed only."""
     h = F.xxhash64(*[F.col(k) for k in keys], F.lit(seed))

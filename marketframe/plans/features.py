@@ -130,7 +130,7 @@ def _direction_assemble(daily: DataFrame, src: DataFrame, macro_source: DataFram
     df = attach_macro(daily.join(pm, ["ticker", "date"], "left"), macro_source)
     if point_in_time:
         w = ind.series_window(*[k for k in keys if k != "date"])
-        df = _lag_known_at_open(df, w, ["vix_close", "us10y_close"])
+        df = _lag_known_at_open(df, w, ["vix_close", "us10y_open", "us10y_close"])
     cols = DIRECTION_FEATURES + [DIRECTION_LABEL]
     return df.select(*keys, *cols).dropna(subset=DIRECTION_FEATURES)
 
@@ -140,8 +140,8 @@ def direction_features(candles: DataFrame, start=None, point_in_time: bool = Fal
 
     Each ticker loses its first 19 days and days with under three
     pre-market bars or without same-day VIX and US10Y bars.  With
-    ``point_in_time`` the close-based indicators and the macro closes come
-    from the previous trading day.
+    ``point_in_time`` the close-based indicators, the VIX close and the yield
+    (published after the close) come from the previous trading day.
     """
     src = _from_start(candles, start)
     daily = _direction_daily(daily_bars(src), ind.series_window(), point_in_time)

@@ -95,6 +95,12 @@ def train_direction_model(spark: SparkSession, root: str, bundle_path: str | Non
     return models.train_direction_model(_direction(spark, root).cache(), path, split_date)
 
 
+def walk_forward(spark: SparkSession, root: str, folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Retrain the direction model as time moves on and score each period from what was known at the open."""
+    table = feat.direction_features(_candles(spark, root), point_in_time=True)
+    return models.walk_forward(table, out_dir or run_dir(spark, "walk-forward"), folds)
+
+
 def train_forest(spark: SparkSession, root: str, bundle_path: str | None = None, **params) -> DataFrame:
     """Seeded random forest on touch features; holdout and test accuracy."""
     path = bundle_path or run_dir(spark, "forest-model")

@@ -1,14 +1,16 @@
 """Jobs that use a saved model: scoring, trade answers, evaluation and backtest; features of a day still open."""
 
 import datetime as dt
+import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.operators import labels
-from marketframe.plans import features, ingest, market, modeling
+from marketframe.functions.clock import PREMARKET_SESSION, in_session
+from marketframe.operators import labels, splits
+from marketframe.plans import features, ingest, market, modeling, models
 from marketframe.sources.tables import read_table
 
 
@@ -52,7 +54,6 @@ def test_trade_answers_follow_the_likeliest_move(spark, data_root, bundle):
 
 
 def test_evaluation_uses_days_after_training(spark, data_root, bundle):
-    from marketframe.plans import models
     trained_through = str(models.load_bundle(spark, bundle)[1]["trained_through_date"])[:10]
     ledger = modeling.evaluate_signals(spark, data_root, bundle).collect()
     moves = {(r.ticker, r.date): r.move_status
@@ -172,3 +173,63 @@ def test_morning_run_reads_what_it_loaded(spark, data_root, direction_bundle, tm
         assert r.premium is None or 3 <= r.premium <= 10
     again = modeling.morning_trades(spark, data_root, day, direction_bundle, str(tmp_path)).collect()
     assert {r.ticker: r for r in again} == trades
+
+
+def test_folds_follow_the_dates(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=3 * i) for i in range(7)]
+    rows = spark.createDataFrame([(d,) for d in days * 2], "date date")
+    assert {r.date: r.fold for r in splits.date_folds(rows, 2).collect()} == {d: i * 3 // 7 for i, d in enumerate(days)}
+
+
+def test_walk_forward_sees_nothing_after_the_open(spark, data_root, tmp_path):
+    candles = read_table(spark, data_root, "candles").cache()
+    table = features.direction_features(candles, point_in_time=True)
+    days = sorted({r.date for r in table.select("date").collect()})
+    first = days[(len(days) + 1) // 2]
+    # Made-up prices after the open of every scored day; the first scored day's are known to later ones, so only it is compared.
+    later = (F.to_date("ts") >= F.lit(first)) & ((F.col("timeframe") == "daily") | ~in_session(F.col("ts"), *PREMARKET_SESSION))
+    bumped = candles.withColumns({c: F.when(later, F.col(c) + 3).otherwise(F.col(c)).cast("decimal(8,2)") for c in ("high", "low", "close")})
+    old, new = (models.walk_forward(features.direction_features(df, point_in_time=True), str(tmp_path / name), 1).collect()
+                for df, name in ((candles, "old"), (bumped, "new")))
+    assert {(r.ticker, r.date) for r in old} == {(r.ticker, r.date) for r in table.where(F.col("date") >= first).collect()}
+    assert {(r.fold, r.trained_through) for r in old} == {(1, max(d for d in days if d < first))}
+    p = [{r.ticker: r.p for r in rows if r.date == first} for rows in (old, new)]
+    assert p[0] and p[0] == pytest.approx(p[1], abs=1e-12)
+    report, = spark.read.parquet(str(tmp_path / "old" / "accuracy")).collect()
+    assert report.accuracy == pytest.approx(sum(r.actual == r.predicted for r in old) / len(old)) and report.majority_share >= 0.5
+    assert models.walk_forward(table.where("false"), str(tmp_path / "none")).count() == 0
+
+
+def test_direction_answers_follow_the_probability(spark, data_root, direction_bundle):
+    got = {r.request_id: r for r in modeling.predict_direction_trade(spark, data_root, direction_bundle).collect()}
+    asked = {r.request_id: r for r in read_table(spark, data_root, "market_requests").collect()}
+    assert got.keys() == asked.keys() and any(r.p is not None for r in got.values())
+    for key, r in got.items():
+        if r.p is None:
+            assert r.prediction is None and r.option_type is None and r.alt_strike is None
+            continue
+        up, spot = r.p > 0.5, asked[key].spot
+        assert r.prediction == ("UP" if up else "DOWN") and r.option_type in ("call" if up else "put", None)
+        assert r.alt_strike == (math.floor(spot - 6) if up else math.ceil(spot + 6))
+
+
+@pytest.mark.parametrize("train", [modeling.train_forest, modeling.train_boosted])
+def test_tree_models_report_every_row(spark, data_root, tmp_path, train):
+    size = {"num_trees": 5, "max_depth": 4} if train is modeling.train_forest else {"rounds": 3, "max_depth": 3}
+    reports = [train(spark, data_root, str(tmp_path / name), **size).first() for name in "ab"]
+    assert reports[0] == reports[1]
+    build = features.touch_features if train is modeling.train_forest else features.direction_features
+    report, rows = reports[0], build(read_table(spark, data_root, "candles")).count()
+    assert report.fit_rows + report.holdout_rows + report.test_rows == rows
+    assert 0 <= report.holdout_accuracy <= 1 and 0 <= report.test_accuracy <= 1
+    assert models.load_bundle(spark, str(tmp_path / "a"))[1]["scaler"]["kind"] == "standard"
+
+
+def test_approximate_quartiles_are_near_the_exact_ones(spark, data_root):
+    table = features.touch_features(read_table(spark, data_root, "candles")).toPandas()
+    split = sorted(table.date.unique())[math.ceil(0.8 * table.date.nunique()) - 1]
+    train = table[table.date < split]
+    for r in modeling.robust_scale_approx(spark, data_root).collect():
+        values = sorted(train[r.feature])
+        near = values[max(0, len(values) // 2 - 2)], values[min(len(values) - 1, len(values) // 2 + 2)]
+        assert near[0] <= r["median"] <= near[1]
