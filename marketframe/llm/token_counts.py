@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,3 +162,64 @@ def edited_counts(spark: SparkSession, docs: DataFrame, ranks_path: str) -> Data
 def default_ranks() -> str:
     """The multilingual rank file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+
+
+# Letters, marks and numbers in a row, or any other single character but white space.
+WORDS_AND_SIGNS = r"[\p{L}\p{M}\p{N}]+|\P{White_Space}"
+
+
+def _follow_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts per document from rows sorted so that its text comes first and its edits follow in order."""
+    pattern = regex.compile(WORDS_AND_SIGNS)
+    count = lambda text: sum(1 for _ in pattern.finditer(text))
+    document, texts, done = None, [], []
+
+    def finished() -> pa.RecordBatch:
+        rows, done[:] = list(done), []
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)],
+                                          ["doc_id", "tokens_before", "tokens_after"])
+
+    def close() -> None:
+        done.extend((document, before, None if text is None else text.n_tokens) for before, text in texts)
+
+    for batch in batches:
+        columns = [batch.column(c) for c in ("doc_id", "edit_id", "text", "start", "removed", "inserted")]
+        for i in range(batch.num_rows):
+            doc_id, edit_id, text, start, removed, inserted = (column[i].as_py() for column in columns)
+            if doc_id != document:
+                close()
+                document, texts = doc_id, []
+            if edit_id is None:
+                counted = None if text is None else CountedText(text, count)
+                texts.append((None if counted is None else counted.n_tokens, counted))
+                continue
+            for _, counted in texts:
+                if counted is not None:
+                    counted.edit(start or 0, removed or 0, inserted or "")
+        yield finished()
+    close()
+    yield finished()
+
+
+def edited_word_counts(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Words and signs of every document before and after its ``edits(doc_id, edit_id, start, removed, inserted)``.
+
+    Edits apply by ``edit_id``, each to the text the one before left. Null
+    texts have null counts; documents without edits have two equal ones;
+    edits of absent documents or without an ``edit_id`` count for nothing.
+    Rows that repeat a ``doc_id`` are each edited. Other columns are ignored.
+
+    Texts and edits are sorted together and read one after the other, so a
+    document's edits are never held in memory, however many there are.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("edit_id"), F.col("text").cast("string"))
+    changes = edits.where("edit_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("edit_id").cast("long"), *[
+        F.col(name).cast(kind) for name, kind in (("start", "long"), ("removed", "long"), ("inserted", "string"))])
+    return (texts.unionByName(changes, allowMissingColumns=True).repartition("doc_id")
+            .sortWithinPartitions("doc_id", F.col("edit_id").asc_nulls_first())
+            .mapInArrow(_follow_edits, "doc_id long, tokens_before long, tokens_after long"))
+
+
+def count_edited_words(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of all stored documents before and after their stored edits."""
+    return edited_word_counts(*[spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "edits")])
