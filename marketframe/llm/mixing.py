@@ -1,4 +1,4 @@
-"""Mix documents to target weights: rake token weights to several marginals, then sample.
+"""Mix documents to target weights: rake token weights to several marginals, then sample or repeat.
 
 Everything runs in built-in Spark functions. Documents are summed to cells
 (source, language, topic) first; only the cells take part in the fitting.
@@ -13,9 +13,9 @@ from marketframe.session import run_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 # Targets are shares to this power, scaled to 1: small groups gain, large ones still lead.
-TEMPER = 0.95
+TEMPER = 0.7
 TOLERANCE, MAX_SWEEPS = 0.005, 30
-RESULTS = ("mix_topic", "mix_tokens", "mix_probability")
+RESULTS = ("mix_topic", "mix_tokens", "mix_probability", "mix_copies")
 
 # What a text is mostly made of besides prose, told by marks that stand in it again and again.
 TOPICS = {"table": " | ", "emphasis": "!!", "symbols": "&&&", "links": "://"}
@@ -34,7 +34,7 @@ def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, topic: Column | None = None, targets: DataFrame | None = None,
-          kept_share: float | None = None, seed: int = 0) -> DataFrame:
+          kept_share: float | None = None, seed: int = 0, repeat: bool = False) -> DataFrame:
     """Sample ``docs`` so that tokens follow the target shares of sources, languages and topics.
 
     ``targets(dimension, value, share)`` names the wanted token shares, those
@@ -43,14 +43,20 @@ def mixed(spark: SparkSession, docs: DataFrame, topic: Column | None = None, tar
     kept as there can be with all shares met: all of them if the corpus has
     these shares already. With ``kept_share`` that part of all tokens is
     asked for; where a group has fewer than its target, all of it is kept.
-    Tokens are taken as four bytes each. Returns the sampled rows with all
-    their columns plus ``mix_topic``, ``mix_tokens`` and ``mix_probability``,
-    the chance the row was sampled with; columns of these names are replaced.
+    With ``repeat`` no row of a wanted group is left out: groups short of
+    their target are repeated instead, as few times as the shares allow.
+    Tokens are taken as four bytes each. Returns the chosen rows once each,
+    with all their columns plus ``mix_topic``, ``mix_tokens``,
+    ``mix_probability``, the chance the row was chosen with, and
+    ``mix_copies``, how often it stands in the mixture (1 without
+    ``repeat``); columns of these names are replaced.
     A null source or language counts as "(none)". Rows without tokens weigh
     nothing and are kept. The choice depends only on the seed and a row's id
     and text, so repeated rows share their fate and a rerun gives the same
     sample.
     """
+    if repeat and kept_share is not None:
+        raise ValueError("a mixture that repeats rows keeps all of them: leave out kept_share")
     text = F.col("text").cast("string")
     tokens = F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0))
     source, lang = (F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(f"mix_{c}") for c in ("source", "lang"))
@@ -63,13 +69,15 @@ def mixed(spark: SparkSession, docs: DataFrame, topic: Column | None = None, tar
     (counted.groupBy(*[F.col(f"mix_{d}").alias(d) for d in DIMENSIONS])
      .agg(F.sum("mix_tokens").cast("double").alias("tokens")).where("tokens > 0").write.parquet(f"{folder}/cells"))
     cells = spark.read.parquet(f"{folder}/cells")
-    weights = raked(spark, cells, tempered(cells) if targets is None else targets, kept_share, folder)
+    weights = raked(spark, cells, tempered(cells) if targets is None else targets, kept_share, folder, repeat)
     chances = weights.select(F.to_json(F.struct(*[F.col(d).alias(f"mix_{d}") for d in DIMENSIONS])).alias("mix_cell"),
-                             (F.col("weight") / F.col("tokens")).alias("mix_probability"))
+                             (F.col("weight") / F.col("tokens")).alias("mix_rate"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("mix_text")), F.lit(2 ** 52)) / 2.0 ** 52
-    chance = F.when(F.col("mix_tokens") == 0, 1.0).otherwise(F.coalesce("mix_probability", F.lit(0.0)))
+    rate = F.when(F.col("mix_tokens") == 0, 1.0).otherwise(F.coalesce("mix_rate", F.lit(0.0)))
+    copies = F.floor("mix_rate") + (drawn < F.col("mix_rate") - F.floor("mix_rate")).cast("int")
     return (counted.withColumn("mix_cell", cell).join(chances, "mix_cell", "left")
-            .withColumn("mix_probability", chance).where(drawn < F.col("mix_probability"))
+            .withColumn("mix_rate", rate).withColumn("mix_copies", copies.cast("int")).where("mix_copies > 0")
+            .withColumn("mix_probability", F.least("mix_rate", F.lit(1.0)))
             .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in RESULTS], *RESULTS))
 
 
@@ -83,13 +91,14 @@ def tempered(cells: DataFrame, power: float = TEMPER) -> DataFrame:
 
 
 def raked(spark: SparkSession, cells: DataFrame, targets: DataFrame, kept_share: float | None,
-          folder: str) -> DataFrame:
+          folder: str, repeat: bool = False) -> DataFrame:
     """``cells`` with a ``weight``: the tokens to keep, so that every dimension has its target shares.
 
     Iterative proportional fitting: each sweep scales the weights to one
     dimension's shares after the other. No cell can give more tokens than it
     has: with a ``kept_share`` it then gives all, otherwise all weights shrink
-    until it can. Each sweep is written to ``folder``, so a lost executor costs one.
+    until it can, or with ``repeat`` grow until every cell gives all it has at
+    least once. Each sweep is written to ``folder``, so a lost executor costs one.
     """
     wanted = cells
     for d in DIMENSIONS:
@@ -115,11 +124,14 @@ def raked(spark: SparkSession, cells: DataFrame, targets: DataFrame, kept_share:
             break
     if kept_share is not None:
         return weights
+    if repeat:
+        grows = weights.agg(F.max(F.col("tokens") / F.col("weight"))).first()[0] or 0.0
+        return weights.withColumn("weight", F.greatest("tokens", F.col("weight") * grows))
     fits = weights.agg(F.min(F.col("tokens") / F.col("weight"))).first()[0] or 0.0
     return weights.withColumn("weight", F.least("tokens", F.col("weight") * fits))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Sample the documents table to tempered shares of its sources, languages and topics."""
+    """How often each document stands in a mixture with tempered shares of sources, languages and topics."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return mixed(spark, docs).select("doc_id", "source", "lang", "mix_topic", "mix_tokens", "mix_probability")
+    return mixed(spark, docs, repeat=True).select("doc_id", "source", "lang", *RESULTS)
