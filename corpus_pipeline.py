@@ -36,8 +36,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that no source, language or topic dominates."""
-    return mixed(spark, docs).select(docs.columns)
+    """Repeat documents of small sources, languages and topics, so that large ones dominate less."""
+    copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies")))
+    return mixed(spark, docs, repeat=True).withColumn("mix_copies", copies).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
