@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +201,20 @@ def test_walk_forward_sees_nothing_after_the_open(spark, data_root, tmp_path):
     assert models.walk_forward(table.where("false"), str(tmp_path / "none")).count() == 0
 
 
+def test_folds_train_side_by_side(spark, tmp_path, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+
+    def train(df, path, split_date, seed):
+        together.wait()
+        return df.where(F.col("date") >= split_date).select("ticker", "date", F.lit(1).alias("actual"), F.lit(0.75).alias("p"),
+                                                             F.lit(1).alias("predicted"))
+
+    monkeypatch.setattr(models, "train_direction_model", train)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(8)]
+    scored = models.walk_forward(spark.createDataFrame([("A", d) for d in days], "ticker string, date date"), str(tmp_path), 3).collect()
+    assert {r.date: (r.fold, r.trained_through) for r in scored} == {d: (i // 2, days[i // 2 * 2 - 1]) for i, d in enumerate(days) if i > 1}
+
+
 def test_direction_answers_follow_the_probability(spark, data_root, direction_bundle):
     got = {r.request_id: r for r in modeling.predict_direction_trade(spark, data_root, direction_bundle).collect()}
     asked = {r.request_id: r for r in read_table(spark, data_root, "market_requests").collect()}
