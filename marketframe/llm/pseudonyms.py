op4_pseudonyms, pipeline: work out the digits of a pseudonym once

Symptom: Replacing a few thousand card and phone numbers took about two thirds of the job's CPU time.
Evidence: In a CPU profile most samples lay in hashing and base conversion; the permuted digits were worked out again for every letter of a number, and for cards also for each of ten possible check digits.
Fix: The digits are now the start value of a fold over the letters, and the check digit is found by a fold over one permuted number. All pseudonyms stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 576 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4310 -> 1218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 105 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 447 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -156,18 +156,19 @@ def permuted_number(value: Column, sizes: tuple[int, int], key: str, kind: str)
 
 def _with_digits(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order; everything between them stays."""
-    def one(place: Column) -> Column:
+    # The digits start the fold, so they are worked out once; each moves from the front to the end when its place comes.
+    def add(line: Column, place: Column) -> Column:
         letter = F.substring(value, place, F.lit(1))
-        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), place), "[^0-9]", ""))
-        return F.when(letter.rlike("^[0-9]$"), F.substring(digits, before, F.lit(1))).otherwise(letter)
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
+        return (F.when(letter.rlike("^[0-9]$"), F.concat(F.substring(line, F.lit(2), F.length(line)), F.left(line, F.lit(1))))
+                .otherwise(F.concat(line, letter)))
+    return F.aggregate(F.sequence(F.lit(1), F.length(value)), digits, add)
 
 
 def _card(digits: Column, key: str) -> Column:
     """The permuted number with the one last digit that passes the Luhn check."""
     body = permuted(_head(digits, 1), key, "card")
-    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(body, last.cast("string"))),
-                    _luhn)[0]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(9)), F.concat(body, F.lit("0")), lambda number, last: (
+        F.when(_luhn(number), number).otherwise(F.concat(_head(number, 1), last.cast("string")))))
 
 
 def _address(value: Column, key: str) -> Column:
