op4_pseudonyms, pipeline: look for personal data only where it can begin

Symptom: Most of the CPU time left went into searching texts that hold no personal data.
Evidence: In a CPU profile the search tried each credential label, ignoring case, at every character of every text.
Fix: The search pattern first checks that a place has a digit, a sign or the first letter of a label or key. Every alternative it guards begins with one of these, so the same values are found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 576 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4310 -> 1218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 105 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 447 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,9 +30,10 @@ DATE = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
 EMAIL = r"(?<![^\s<>\"'(),;:|])[^\s@<>\"'(),;:|]++@(?:[\w-]+\.)+[A-Za-z]{2,}"
 LABEL = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?"
 CREDENTIAL = rf"AKIA[0-9A-Z]{{16}}(?!\w)|{LABEL}[\w+/.-]{{8,}}"
-# What is looked for before and after a text's own card numbers.
-BEFORE_CARDS = rf"(?=[\d(+])(?<![\w./+-])(?:{DATE}"
-AFTER_CARDS = rf"|{PHONE}|{ADDRESS})|{CREDENTIAL}"
+# What is looked for before and after a text's own card numbers. All of it begins with a digit, a sign or the first
+# letter of a label or key, so a look at one character settles most places of a text.
+BEFORE_CARDS = rf"(?=[\d(+AaPpSsTt])(?:(?=[\d(+])(?<![\w./+-])(?:{DATE}"
+AFTER_CARDS = rf"|{PHONE}|{ADDRESS})|{CREDENTIAL})"
 
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"/": "MM/dd/yyyy", r"^\d\d\.": "dd.MM.yyyy"}
 # Between 1901 and 2096 the calendar repeats every 28 years, which have 21 * 487 days.
